@@ -129,3 +129,102 @@ def market_daily_registry(spark, data_dir):
 def market_daily_all_platforms(spark, data_dir):
     ctx = Context(spark, data_dir)
     return markets.market_daily_all_platforms(ctx.exchange_fills(), ctx.registrations(), ctx.directory)
+
+
+# -- trader cohorts -----------------------------------------------------------
+
+import datetime as _dt  # noqa: E402
+
+from marketlens.plans import cohorts  # noqa: E402
+from marketlens.plans import platforms  # noqa: E402
+
+BALANCE_COHORTS = (
+    cohorts.CohortSpec("halcyon traders", ("halcyon",), "fills", 64_726_315, _dt.date(2025, 10, 21), True),
+    cohorts.CohortSpec("quorra traders", ("quorra",), "fills", 38_737_994, _dt.date(2025, 11, 25)),
+    cohorts.CohortSpec("meridian traders", ("meridian",), "logs", 38_737_994, _dt.date(2025, 12, 9)),
+)
+BALANCE_CALENDAR_END = _dt.date(2026, 1, 14)
+REPORT_AS_OF = _dt.date(2026, 1, 14)
+TVL_START = _dt.date(2025, 10, 15)
+ACTIVITY_PLATFORMS = ("halcyon", "meridian", "quorra", "tessel")
+FEE_PLATFORMS = ("halcyon", "meridian", "quorra")
+TVL_PLATFORMS = ("halcyon", "meridian", "quorra")
+
+
+def trader_wallets(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    fills = ctx.tables.raw("order_fills").select("contract_address", "maker", "taker")
+    return cohorts.trader_wallets(fills, ctx.directory)
+
+
+def wallets_from_logs(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    logs = ctx.tables.raw("event_logs").select("contract_address", "topic0", "data")
+    return cohorts.wallets_from_logs(logs, ctx.directory, REGISTRY_PLATFORM)
+
+
+def _cohort_transfer_rows(ctx: Context, specs=BALANCE_COHORTS):
+    fills = ctx.tables.raw("order_fills").select("contract_address", "maker", "taker")
+    logs = ctx.tables.raw("event_logs").select("contract_address", "topic0", "data")
+    members = cohorts.cohort_members(fills, logs, ctx.directory, specs)
+    window = cohorts.token_transfer_window(specs, ctx.directory.collateral())
+    transfers = ctx.transfers(["tx_hash", "evt_index", "block_time", "block_number", "from", "to",
+                               "amount_usd"], window)
+    return cohorts.cohort_transfers(transfers, members, specs)
+
+
+def cohort_transfers(spark, data_dir):
+    return _cohort_transfer_rows(Context(spark, data_dir))
+
+
+def signed_daily_flows(spark, data_dir):
+    return cohorts.signed_daily_flows(_cohort_transfer_rows(Context(spark, data_dir)))
+
+
+def trader_balances(spark, data_dir):
+    flows = cohorts.signed_daily_flows(_cohort_transfer_rows(Context(spark, data_dir)))
+    out = cohorts.trader_balances(spark, flows, BALANCE_COHORTS, BALANCE_CALENDAR_END)
+    return out.orderBy("day", "category")
+
+
+def cohort_balance_daily(spark, data_dir):
+    flows = cohorts.signed_daily_flows(_cohort_transfer_rows(Context(spark, data_dir)))
+    return cohorts.cohort_balance_daily(spark, flows, BALANCE_COHORTS, BALANCE_CALENDAR_END)
+
+
+# -- platform series and reports ----------------------------------------------
+
+ACTIVITY_FILL_COLUMNS = ["evt_block_time", "evt_tx_hash", "contract_address", "maker", "taker",
+                         "makerAssetId", "takerAssetId", "makerAmountFilled", "takerAmountFilled"]
+
+
+def activity_series(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return platforms.activity_series(ctx.exchange_fills(None, ACTIVITY_FILL_COLUMNS), ctx.directory)
+
+
+def platform_activity(spark, data_dir):
+    return platforms.platform_activity(activity_series(spark, data_dir), ACTIVITY_PLATFORMS, REPORT_AS_OF)
+
+
+def fee_series(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return platforms.fee_series(ctx.exchange_fills(None, ["evt_block_time", "contract_address", "fee"]),
+                                ctx.directory)
+
+
+def platform_fees(spark, data_dir):
+    return platforms.platform_fees(fee_series(spark, data_dir), FEE_PLATFORMS, REPORT_AS_OF)
+
+
+def _vault_transfers(ctx: Context, columns=("block_time", "from", "to", "amount_usd")):
+    return ctx.transfers(list(columns), platforms.vault_transfer_filter(ctx.directory))
+
+
+def tvl_series(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return platforms.tvl_series(_vault_transfers(ctx), ctx.directory)
+
+
+def platform_tvl(spark, data_dir):
+    return platforms.platform_tvl(tvl_series(spark, data_dir), TVL_PLATFORMS, TVL_START)

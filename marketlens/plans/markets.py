@@ -45,14 +45,15 @@ def latest_market_metadata(metadata: DataFrame) -> DataFrame:
     """Newest metadata row per normalized condition key, with its display name.
 
     Ties on ``create_time`` go to the greatest name (NULL lowest), then the
-    greatest market id, then the greatest title.
+    greatest market id, then the greatest title, then the greatest short title.
     """
     named = (metadata.where(F.col("condition_id").isNotNull())
              .withColumn("condition_key", condition_key_unpadded("condition_id"))
              .withColumn("market_name", display_name("title_short", "title")))
     newest = latest_per_key(named, ["condition_key"], [
         F.col("create_time").desc(), F.col("market_name").desc_nulls_last(),
-        F.col("market_id").desc(), F.col("title").desc_nulls_last()])
+        F.col("market_id").desc(), F.col("title").desc_nulls_last(),
+        F.col("title_short").desc_nulls_last()])
     return newest.select("condition_key", "market_id", "title", "title_short", "create_time", "market_name")
 
 
@@ -76,7 +77,8 @@ def token_market_map(registrations: DataFrame, metadata: DataFrame, directory: P
 
 def fills_sentinel_side(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """Every fill with its outcome token, notional and volume, the ``'0'`` side being collateral."""
-    sided = side_by_sentinel(fills.withColumn("platform", directory.platform_of("contract_address")))
+    tagged = directory.with_platform(fills, "contract_address", keep_unknown=True)
+    sided = side_by_sentinel(tagged)
     return sided.select("evt_tx_hash", "evt_index", "platform", utc_day("evt_block_time").alias("day"),
                         "maker", "taker", "token_id", "notional", (F.col("notional") / 2).alias("volume"))
 
@@ -125,13 +127,13 @@ def order_daily_report(df: DataFrame) -> DataFrame:
 def token_registry(registrations: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """One row per token registration and slot, with platform, canonical token id and hex condition."""
     regs = registrations.select(
-        directory.platform_of("contract_address").alias("platform"), "contract_address",
-        hex_text("conditionId").alias("condition_hex"), "evt_block_number", "evt_block_time",
-        "token0", "token1")
-    slots = unpivot_tokens(regs)
+        "contract_address", hex_text("conditionId").alias("condition_hex"), "evt_block_number",
+        "evt_block_time", "token0", "token1")
+    slots = unpivot_tokens(directory.with_platform(regs, "contract_address", keep_unknown=True))
     return (slots.select("platform", "contract_address", "token_id", "condition_hex",
                          F.col("outcome").cast("int").alias("outcome"), "evt_block_number", "evt_block_time")
-            .dropDuplicates(["contract_address", "token_id", "condition_hex", "evt_block_number", "outcome"]))
+            .dropDuplicates(["platform", "contract_address", "token_id", "condition_hex", "evt_block_number",
+                             "outcome"]))
 
 
 def registered_tokens(registrations: DataFrame, directory: PlatformDirectory,
@@ -146,7 +148,8 @@ def _registration_points(registrations: DataFrame, directory: PlatformDirectory,
     regs = registrations.where(directory.is_role("contract_address", "exchange", platform))
     cols = [hex_text("conditionId").alias("condition_hex"), "evt_block_number", "token0", "token1"]
     if with_platform:
-        cols.insert(0, directory.platform_of("contract_address").alias("platform"))
+        regs = directory.with_platform(regs.select("contract_address", *cols), "contract_address", platforms=platform)
+        cols.insert(0, "platform")
     return unpivot_tokens(regs.select(*cols)).drop("outcome")
 
 
@@ -204,8 +207,7 @@ def market_daily_registry(fills: DataFrame, registrations: DataFrame, listings:
 def market_fills_all_platforms(fills: DataFrame, registrations: DataFrame,
                                directory: PlatformDirectory) -> DataFrame:
     """Fills of all platforms with token, notional, block time and as-of condition."""
-    sided = side_by_sentinel(fills.where(directory.is_role("contract_address", "exchange"))
-                             .withColumn("platform", directory.platform_of("contract_address")))
+    sided = side_by_sentinel(directory.with_platform(fills, "contract_address"))
     sided = sided.where(F.col("token_id").isNotNull() & (F.col("token_id") != F.lit("0")))
     points = _registration_points(registrations, directory, None, with_platform=True)
     intervals = validity_intervals(points, ["platform", "token_id"], "evt_block_number", "condition_hex")

@@ -88,14 +88,40 @@ class PlatformDirectory:
             return F.lit(False)
         return c.isin(*addrs)
 
-    def platform_of(self, col, role: str = "exchange", platforms=None) -> Column:
-        """Platform owning the contract in ``col`` among contracts of ``role``; NULL if none."""
+    def platforms_of(self, col, role: str = "exchange", platforms=None) -> Column:
+        """Array of the platforms owning the contract in ``col`` among contracts of ``role``.
+
+        NULL when no platform owns it.  A contract listed under several
+        platforms belongs to each of them, as in a join with the directory.
+        """
         c = F.col(col) if isinstance(col, str) else col
-        expr = None
+        owners: dict[bytes, list[str]] = {}
         for contract in self.by_role(role, platforms):
-            cond = c == F.lit(contract.address)
-            expr = F.when(cond, F.lit(contract.platform)) if expr is None else expr.when(cond, F.lit(contract.platform))
-        return F.lit(None).cast("string") if expr is None else expr
+            owners.setdefault(contract.address, [])
+            if contract.platform not in owners[contract.address]:
+                owners[contract.address].append(contract.platform)
+        expr = None
+        for address, names in sorted(owners.items()):
+            value = F.array(*[F.lit(n) for n in sorted(names)])
+            cond = c == F.lit(address)
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        return F.lit(None).cast("array<string>") if expr is None else expr
+
+    def platform_of(self, col, role: str = "exchange", platforms=None) -> Column:
+        """The (first) platform owning the contract in ``col``; NULL if none."""
+        return self.platforms_of(col, role, platforms).getItem(0)
+
+    def with_platform(self, df: DataFrame, col: str, role: str = "exchange", platforms=None,
+                      keep_unknown: bool = False, out: str = "platform") -> DataFrame:
+        """Tag each row with the platform owning ``col``: one row per owning platform.
+
+        Rows of unknown contracts are dropped, or kept with a NULL platform
+        when ``keep_unknown`` is set.  This is a lookup join against the
+        directory, planned as a literal expression with no shuffle.
+        """
+        owners = self.platforms_of(col, role, platforms)
+        exploded = F.explode_outer(owners) if keep_unknown else F.explode(owners)
+        return df.select("*", exploded.alias(out))
 
     def platform_frame(self, spark, role: str = "exchange") -> DataFrame:
         """The ``(contract_address, platform)`` pairs of a role as a small DataFrame."""
