@@ -228,3 +228,224 @@ def tvl_series(spark, data_dir):
 
 def platform_tvl(spark, data_dir):
     return platforms.platform_tvl(tvl_series(spark, data_dir), TVL_PLATFORMS, TVL_START)
+
+
+# -- trader and market analytics ---------------------------------------------
+
+from marketlens.plans import audits, flows, trading  # noqa: E402
+
+TRADE_FILL_COLUMNS = ["evt_block_time", "evt_block_number", "evt_index", "evt_tx_hash", "contract_address",
+                      "maker", "taker", "makerAssetId", "takerAssetId", "makerAmountFilled", "takerAmountFilled"]
+
+
+def _counted(ctx: Context, with_fee: bool = False):
+    cols = TRADE_FILL_COLUMNS + (["fee"] if with_fee else [])
+    return trading.counted_fills(ctx.exchange_fills(None, cols), ctx.directory)
+
+
+def wallet_first_trade(spark, data_dir):
+    out = trading.wallet_first_trade(_counted(Context(spark, data_dir)))
+    return out.drop("maker_fills")
+
+
+def daily_new_traders(spark, data_dir):
+    return trading.daily_new_traders(_counted(Context(spark, data_dir)))
+
+
+def weekly_retention(spark, data_dir):
+    return trading.weekly_retention(_counted(Context(spark, data_dir)))
+
+
+def top_traders(spark, data_dir):
+    return trading.top_traders(trading.wallet_first_trade(_counted(Context(spark, data_dir))), 100)
+
+
+def market_maker_share(spark, data_dir):
+    return trading.market_maker_share(_counted(Context(spark, data_dir)))
+
+
+def self_trade_daily(spark, data_dir):
+    return trading.self_trade_daily(_counted(Context(spark, data_dir)))
+
+
+def wash_trade_pairs(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return trading.wash_trade_pairs(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory)
+
+
+def _priced(ctx: Context):
+    return trading.priced_fills(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory)
+
+
+def token_daily_prices(spark, data_dir):
+    return trading.token_daily_prices(_priced(Context(spark, data_dir)))
+
+
+def token_hourly_ohlc(spark, data_dir):
+    return trading.token_hourly_ohlc(_priced(Context(spark, data_dir)))
+
+
+def wallet_token_positions(spark, data_dir):
+    return trading.wallet_token_positions(_priced(Context(spark, data_dir)))
+
+
+def fee_rate_profile(spark, data_dir):
+    return trading.fee_rate_profile(_counted(Context(spark, data_dir), with_fee=True))
+
+
+def hourly_activity_profile(spark, data_dir):
+    return trading.hourly_activity_profile(_counted(Context(spark, data_dir)))
+
+
+def rolling_7d_volume(spark, data_dir):
+    return trading.rolling_7d_volume(spark, _counted(Context(spark, data_dir)))
+
+
+def top_markets_daily(spark, data_dir):
+    return trading.top_markets_daily(market_daily_all_platforms(spark, data_dir), 10)
+
+
+def market_concentration(spark, data_dir):
+    return trading.market_concentration(market_daily_all_platforms(spark, data_dir))
+
+
+def market_lifecycle(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    placed = markets.market_fills_all_platforms(ctx.exchange_fills(), ctx.registrations(), ctx.directory)
+    return trading.market_lifecycle(placed)
+
+
+def platform_market_share(spark, data_dir):
+    return platforms.platform_market_share(activity_series(spark, data_dir))
+
+
+SUMMARY_START = _dt.date(2025, 10, 1)
+SUMMARY_END = _dt.date(2026, 1, 14)
+
+
+def platform_daily_summary(spark, data_dir):
+    return platforms.platform_daily_summary(spark, activity_series(spark, data_dir), fee_series(spark, data_dir),
+                                            tvl_series(spark, data_dir), ACTIVITY_PLATFORMS, SUMMARY_START,
+                                            SUMMARY_END)
+
+
+def volume_anomaly_days(spark, data_dir):
+    return platforms.volume_anomaly_days(activity_series(spark, data_dir))
+
+
+# -- audits -------------------------------------------------------------------
+
+def sentinel_drop_audit(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return audits.sentinel_drop_audit(ctx.exchange_fills(SENTINEL_PLATFORM), ctx.registrations(), ctx.metadata(),
+                                      ctx.directory, SENTINEL_PLATFORM, SENTINEL_SINCE)
+
+
+def registry_drop_audit(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    listings = _catalogue_snapshot(ctx.pages())
+    return audits.registry_drop_audit(ctx.exchange_fills(REGISTRY_PLATFORM), ctx.registrations(), listings,
+                                      ctx.directory, REGISTRY_PLATFORM)
+
+
+def duplicate_event_audit(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    parts = [audits.duplicate_events(ctx.tables.raw("order_fills"), "order_fills",
+                                     ["evt_tx_hash", "evt_index"], "evt_block_time"),
+             audits.duplicate_events(ctx.tables.raw("token_transfers"), "token_transfers",
+                                     ["tx_hash", "evt_index"], "block_time"),
+             audits.duplicate_events(ctx.tables.raw("event_logs"), "event_logs",
+                                     ["tx_hash", "log_index"], "block_time")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def late_arrival_profile(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    fills = ctx.fills(["evt_block_time", "ingested_at"])
+    transfers = ctx.transfers(["block_time", "ingested_at"])
+    return (audits.arrival_lags(fills, "order_fills", "evt_block_time")
+            .unionByName(audits.arrival_lags(transfers, "token_transfers", "block_time")))
+
+
+def registration_conflicts(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return audits.registration_conflicts(markets.token_registry(ctx.registrations(), ctx.directory))
+
+
+def catalogue_coverage(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return audits.catalogue_coverage(ctx.registrations(), _catalogue_snapshot(ctx.pages()), ctx.directory,
+                                     REGISTRY_PLATFORM)
+
+
+def market_metadata_history(spark, data_dir):
+    return audits.market_metadata_history(Context(spark, data_dir).metadata())
+
+
+def metadata_name_changes(spark, data_dir):
+    return audits.metadata_name_changes(audits.market_metadata_history(Context(spark, data_dir).metadata()))
+
+
+def token_first_trade_lag(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    registry = markets.token_registry(ctx.registrations(), ctx.directory)
+    fills = ctx.exchange_fills(None, ["evt_block_number", "evt_tx_hash", "evt_index", "contract_address",
+                                      "makerAssetId", "takerAssetId"])
+    return audits.token_first_trade_lag(registry, fills, ctx.directory)
+
+
+# -- stablecoin flows ---------------------------------------------------------
+
+def _usdx(ctx: Context, columns, extra=None):
+    cond = F.col("contract_address") == F.lit(ctx.directory.collateral())
+    if extra is not None:
+        cond = cond & extra
+    return ctx.transfers(columns, cond)
+
+
+def _traders(ctx: Context):
+    return cohorts.trader_wallets(ctx.tables.raw("order_fills").select("contract_address", "maker", "taker"),
+                                  ctx.directory)
+
+
+def stablecoin_daily_supply(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return flows.stablecoin_daily_supply(_usdx(ctx, ["block_time", "from", "to", "amount_raw"]))
+
+
+def whale_transfers(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    big = _usdx(ctx, ["tx_hash", "evt_index", "block_time", "from", "to", "amount_usd"],
+                F.col("amount_usd") >= F.lit(flows.WHALE_USD))
+    return flows.whale_transfers(big, _traders(ctx))
+
+
+def wallet_funding_source(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    transfers = _usdx(ctx, ["tx_hash", "evt_index", "block_number", "block_time", "from", "to", "amount_usd"])
+    return flows.wallet_funding_source(transfers, _traders(ctx))
+
+
+def _vault_legs(ctx: Context):
+    transfers = ctx.transfers(["block_time", "from", "to", "amount_usd"],
+                              platforms.vault_transfer_filter(ctx.directory))
+    return flows.vault_legs(transfers, ctx.directory)
+
+
+def vault_flow_breakdown(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return flows.vault_flow_breakdown(_vault_legs(ctx), _traders(ctx))
+
+
+def trader_net_deposits(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return flows.trader_net_deposits(_vault_legs(ctx), _traders(ctx))
+
+
+def cross_platform_wallets(spark, data_dir):
+    return flows.cross_platform_wallets(_traders(Context(spark, data_dir)))
+
+
+def cohort_overlap(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return flows.cohort_overlap(_traders(ctx), ctx.directory.platforms())

@@ -39,25 +39,24 @@ def unpivot_tokens(registrations: DataFrame, columns: Sequence[str] = ("token0",
     return registrations.select(*others, F.inline(pairs))
 
 
-def side_by_registry(fills: DataFrame, tokens: DataFrame, token_col: str = "token_id",
-                     hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,),
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Keep fills with exactly one registered asset id; that asset is the token.
-
-    The other side's amount becomes the notional.  Membership is tested with
-    two left joins against the distinct registered ids (text equality).
-
-    The registered set is broadcast when its size is within bound.  Beyond
-    it the joins shuffle on the asset id, where the collateral sentinel is on
-    one side of nearly every fill: the ``hot_ids`` are then given spread,
-    never-matching join keys and their membership is read from a one-row
-    lookup, so no task receives the hot key's rows.
+def registry_flags(fills: DataFrame, tokens: DataFrame, token_col: str = "token_id",
+                   hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,),
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Add ``maker_registered`` and ``taker_registered``: is each asset id a registered token?
+
+    Membership is tested with two left joins against the distinct registered
+    ids (text equality).  The registered set is broadcast when its size is
+    within bound.  Beyond it the joins shuffle on the asset id, where the
+    collateral sentinel sits on one side of nearly every fill: the
+    ``hot_ids`` then get spread, never-matching join keys and their
+    membership comes from a lookup of at most ``len(hot_ids)`` rows, so no
+    task receives all of the hot key's rows.
     """
     registered = tokens.select(F.col(token_col).alias("_tok")).distinct()
     n = registered.limit(max_broadcast_rows + 1).count()
-    small = n <= max_broadcast_rows
+    hot = list(hot_ids)
 
-    if small:
+    if n <= max_broadcast_rows:
         reg = F.broadcast(registered.withColumn("_hit", F.lit(True)))
 
         def key(c):
@@ -66,7 +65,6 @@ def side_by_registry(fills: DataFrame, tokens: DataFrame, token_col: str = "toke
         def flag(hit, c):
             return hit.isNotNull()
     else:
-        hot = list(hot_ids)
         hot_registered = {r._tok for r in registered.where(F.col("_tok").isin(*hot)).collect()}
         reg = registered.withColumn("_hit", F.lit(True))
         salt = (F.abs(F.xxhash64("evt_tx_hash", "evt_index")) % 1024).cast("string")
@@ -85,11 +83,23 @@ def side_by_registry(fills: DataFrame, tokens: DataFrame, token_col: str = "toke
     out = (fills.withColumn("_mk", key("makerAssetId")).withColumn("_tk", key("takerAssetId"))
            .join(m, F.col("_mk") == F.col("_m_tok"), "left")
            .join(t, F.col("_tk") == F.col("_t_tok"), "left")
-           .withColumn("_m_reg", flag(F.col("_m_hit"), "makerAssetId"))
-           .withColumn("_t_reg", flag(F.col("_t_hit"), "takerAssetId"))
-           .where(F.col("_m_reg") != F.col("_t_reg")))
-    token = F.when(F.col("_m_reg"), F.col("makerAssetId")).otherwise(F.col("takerAssetId"))
-    amount = F.when(F.col("_m_reg"), F.col("takerAmountFilled")).otherwise(F.col("makerAmountFilled"))
-    return (out.withColumn(token_col, token)
+           .withColumn("maker_registered", flag(F.col("_m_hit"), "makerAssetId"))
+           .withColumn("taker_registered", flag(F.col("_t_hit"), "takerAssetId")))
+    return out.drop("_mk", "_tk", "_m_tok", "_m_hit", "_t_tok", "_t_hit")
+
+
+def side_by_registry(fills: DataFrame, tokens: DataFrame, token_col: str = "token_id",
+                     hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,),
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Keep fills with exactly one registered asset id; that asset is the token.
+
+    The other side's amount becomes the notional (see :func:`registry_flags`
+    for how membership is tested at scale).
+    """
+    flagged = registry_flags(fills, tokens, token_col, hot_ids, max_broadcast_rows)
+    kept = flagged.where(F.col("maker_registered") != F.col("taker_registered"))
+    token = F.when(F.col("maker_registered"), F.col("makerAssetId")).otherwise(F.col("takerAssetId"))
+    amount = F.when(F.col("maker_registered"), F.col("takerAmountFilled")).otherwise(F.col("makerAmountFilled"))
+    return (kept.withColumn(token_col, token)
             .withColumn("notional", raw_to_units(amount))
-            .drop("_mk", "_tk", "_m_tok", "_m_hit", "_t_tok", "_t_hit", "_m_reg", "_t_reg"))
+            .drop("maker_registered", "taker_registered"))

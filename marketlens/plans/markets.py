@@ -146,9 +146,11 @@ def registered_tokens(registrations: DataFrame, directory: PlatformDirectory,
 def _registration_points(registrations: DataFrame, directory: PlatformDirectory, platform=None,
                          with_platform: bool = False) -> DataFrame:
     regs = registrations.where(directory.is_role("contract_address", "exchange", platform))
-    cols = [hex_text("conditionId").alias("condition_hex"), "evt_block_number", "token0", "token1"]
+    regs = regs.select("contract_address", hex_text("conditionId").alias("condition_hex"), "evt_block_number",
+                       "token0", "token1")
+    cols = ["condition_hex", "evt_block_number", "token0", "token1"]
     if with_platform:
-        regs = directory.with_platform(regs.select("contract_address", *cols), "contract_address", platforms=platform)
+        regs = directory.with_platform(regs, "contract_address", platforms=platform)
         cols.insert(0, "platform")
     return unpivot_tokens(regs.select(*cols)).drop("outcome")
 

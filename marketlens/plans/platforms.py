@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import raw_to_units, utc_day
 from marketlens.operators.metrics import trade_metrics
-from marketlens.operators.series import complete_days, running_total, series_delta, since_start_date
+from marketlens.operators.series import (
+    complete_days,
+    date_spine,
+    running_total,
+    series_delta,
+    since_start_date,
+)
 from marketlens.operators.sides import side_by_sentinel
 from marketlens.sources.platforms import PlatformDirectory
 
@@ -107,3 +113,49 @@ def platform_tvl(series: DataFrame, platforms: Sequence[str], start) -> DataFram
     with_delta = series_delta(picked, ["platform"], "day", "tvl", "tvl_delta")
     return (with_delta.select("day", "platform", "tvl", "tvl_delta")
             .orderBy(F.col("day").desc(), F.col("platform").asc()))
+
+
+def platform_market_share(series: DataFrame) -> DataFrame:
+    """Each platform's share of the day's combined notional, trades and users."""
+    w = Window.partitionBy("Day")
+    return series.select(
+        "Day", "platform",
+        F.try_divide(F.col("Notional_Volume"), F.sum("Notional_Volume").over(w)).alias("notional_share"),
+        F.try_divide(F.col("Daily_Trades"), F.sum("Daily_Trades").over(w)).alias("trades_share"),
+        F.try_divide(F.col("Daily_Users"), F.sum("Daily_Users").over(w)).alias("users_share"))
+
+
+def platform_daily_summary(spark, activity: DataFrame, fees: DataFrame, tvl: DataFrame,
+                           platforms: Sequence[str], start, end) -> DataFrame:
+    """One row per platform and calendar day joining activity, fees and the latest TVL."""
+    days = date_spine(spark, start, end, "day")
+    calendar = days.select("day", F.explode(F.array(*[F.lit(p) for p in platforms])).alias("platform"))
+    act = activity.select("platform", F.col("Day").alias("day"), F.col("Notional_Volume").alias("notional"),
+                          F.col("Daily_Trades").alias("trades"), F.col("Daily_Users").alias("users"))
+    fee = fees.select("platform", F.col("Day").alias("day"), F.col("Daily_Fee").alias("fees"))
+    joined = (calendar.join(act, ["platform", "day"], "left").join(fee, ["platform", "day"], "left")
+              .join(tvl.select("platform", "day", F.col("tvl").alias("_tvl")), ["platform", "day"], "left"))
+    w = Window.partitionBy("platform").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(
+        "platform", "day", F.coalesce("notional", F.lit(0.0)).alias("notional"),
+        F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
+        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
+        F.coalesce("fees", F.lit(0.0)).alias("fees"),
+        F.last("_tvl", ignorenulls=True).over(w).alias("tvl"))
+
+
+def volume_anomaly_days(series: DataFrame, window_days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Days whose notional departs by ``threshold`` sample deviations from the prior ``window_days`` days."""
+    daily = series.select("platform", F.col("Day").alias("day"), F.col("Notional_Volume").alias("notional"))
+    bounds = daily.groupBy("platform").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = bounds.select("platform", F.explode(F.sequence("_first", "_last", F.expr("interval 1 day")))
+                             .alias("day"))
+    dense = calendar.join(daily, ["platform", "day"], "left").fillna(0.0, ["notional"])
+    order = Window.partitionBy("platform").orderBy("day")
+    prior = order.rowsBetween(-window_days, -1)
+    stats = (dense.withColumn("_idx", F.row_number().over(order))
+             .withColumn("mean", F.avg("notional").over(prior))
+             .withColumn("std", F.stddev_samp("notional").over(prior)))
+    scored = stats.where((F.col("_idx") > window_days) & (F.col("std") > 0)).withColumn(
+        "z", F.try_divide(F.col("notional") - F.col("mean"), F.col("std")))
+    return scored.where(F.abs("z") >= threshold).select("platform", "day", "notional", "mean", "std", "z")
