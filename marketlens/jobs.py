@@ -449,3 +449,55 @@ def cross_platform_wallets(spark, data_dir):
 def cohort_overlap(spark, data_dir):
     ctx = Context(spark, data_dir)
     return flows.cohort_overlap(_traders(ctx), ctx.directory.platforms())
+
+
+# -- profiles, sketches and samples -------------------------------------------
+
+from marketlens.operators import profiling, sketches  # noqa: E402
+
+
+def describe_transfers(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return profiling.describe(spark, ctx.tables.raw("token_transfers"), ["block_number", "evt_index", "amount_usd"])
+
+
+def column_profile(spark, data_dir):
+    return profiling.column_info(Context(spark, data_dir).tables.raw("order_fills"))
+
+
+def approx_daily_users(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    counted = platforms.counted_fills(ctx.exchange_fills(None, ACTIVITY_FILL_COLUMNS), ctx.directory)
+    legs = counted.select("platform", "Day", F.posexplode(F.array("maker", "taker")).alias("_leg", "wallet"))
+    return legs.groupBy("platform", "Day").agg(
+        F.approx_count_distinct("wallet", 0.01).cast("double").alias("users_estimate"),
+        F.count(F.when(F.col("_leg") == 0, 1)).cast("bigint").alias("fills"))
+
+
+def approx_fill_size_quantiles(spark, data_dir):
+    counted = _counted(Context(spark, data_dir))
+    weekly = counted.withColumn("week", F.date_sub("day", (F.dayofweek("day") + 5) % 7))
+    out = sketches.approx_quantiles(weekly, ["platform", "week"], "notional", [0.5, 0.9, 0.99],
+                                    ["p50", "p90", "p99"])
+    return out.withColumnRenamed("count", "fills")
+
+
+def heavy_hitter_makers(spark, data_dir):
+    counted = _counted(Context(spark, data_dir))
+    hitters = sketches.frequent_items(counted, ["platform"], "maker", 0.01, "count_estimate")
+    return hitters.select("platform", "maker", F.col("count_estimate").cast("bigint").alias("count_estimate"))
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 42
+
+
+def sampled_fills(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    cols = ["evt_tx_hash", "evt_index", "evt_block_time", "contract_address", "maker", "taker", "makerAssetId",
+            "takerAssetId", "makerAmountFilled", "takerAmountFilled", "fee"]
+    fills = ctx.exchange_fills(None, cols)
+    picked = sketches.bernoulli_sample(fills, ["evt_tx_hash", "evt_index"], SAMPLE_FRACTION, SAMPLE_SEED)
+    tagged = ctx.directory.with_platform(picked, "contract_address")
+    return tagged.select("evt_tx_hash", "evt_index", "platform", "evt_block_time", "maker", "taker", "makerAssetId",
+                         "takerAssetId", "makerAmountFilled", "takerAmountFilled", "fee")
