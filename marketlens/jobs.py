@@ -501,3 +501,21 @@ def sampled_fills(spark, data_dir):
     tagged = ctx.directory.with_platform(picked, "contract_address")
     return tagged.select("evt_tx_hash", "evt_index", "platform", "evt_block_time", "maker", "taker", "makerAssetId",
                          "takerAssetId", "makerAmountFilled", "takerAmountFilled", "fee")
+
+
+# -- ingest -------------------------------------------------------------------
+
+from marketlens.sources import ingest as _ingest  # noqa: E402
+
+
+def ingest_order_fills(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return _ingest.ingest_order_fills(spark, ctx.tables.path("order_fills"), ctx.directory)
+
+
+def ingest_token_transfers(spark, data_dir):
+    return _ingest.ingest_token_transfers(spark, ChainTables(spark, data_dir).path("token_transfers"))
+
+
+def ingest_event_logs(spark, data_dir):
+    return _ingest.ingest_event_logs(spark, ChainTables(spark, data_dir).path("event_logs"))

@@ -76,9 +76,12 @@ def token_market_map(registrations: DataFrame, metadata: DataFrame, directory: P
 
 
 def fills_sentinel_side(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
-    """Every fill with its outcome token, notional and volume, the ``'0'`` side being collateral."""
-    tagged = directory.with_platform(fills, "contract_address", keep_unknown=True)
-    sided = side_by_sentinel(tagged)
+    """Every fill with its outcome token, notional and volume, the ``'0'`` side being collateral.
+
+    One row per fill: a contract listed under several platforms is tagged
+    with the first of them by name.
+    """
+    sided = side_by_sentinel(fills.withColumn("platform", directory.platform_of("contract_address")))
     return sided.select("evt_tx_hash", "evt_index", "platform", utc_day("evt_block_time").alias("day"),
                         "maker", "taker", "token_id", "notional", (F.col("notional") / 2).alias("volume"))
 
