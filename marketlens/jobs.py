@@ -470,7 +470,8 @@ def approx_daily_users(spark, data_dir):
     counted = platforms.counted_fills(ctx.exchange_fills(None, ACTIVITY_FILL_COLUMNS), ctx.directory)
     legs = counted.select("platform", "Day", F.posexplode(F.array("maker", "taker")).alias("_leg", "wallet"))
     return legs.groupBy("platform", "Day").agg(
-        F.approx_count_distinct("wallet", 0.01).cast("double").alias("users_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("wallet", sketches.DEFAULT_LG_K)).cast("double")
+        .alias("users_estimate"),
         F.count(F.when(F.col("_leg") == 0, 1)).cast("bigint").alias("fills"))
 
 
@@ -519,3 +520,20 @@ def ingest_token_transfers(spark, data_dir):
 
 def ingest_event_logs(spark, data_dir):
     return _ingest.ingest_event_logs(spark, ChainTables(spark, data_dir).path("event_logs"))
+
+
+# -- wallet graphs ------------------------------------------------------------
+
+from marketlens.plans import wallets as _wallets  # noqa: E402
+
+
+def wallet_clusters(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    transfers = _usdx(ctx, ["from", "to"])
+    return _wallets.wallet_clusters(spark, transfers, _traders(ctx), ctx.directory)
+
+
+def wallet_pagerank(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    transfers = _usdx(ctx, ["from", "to", "amount_usd"])
+    return _wallets.wallet_pagerank(spark, transfers)
