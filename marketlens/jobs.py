@@ -537,3 +537,18 @@ def wallet_pagerank(spark, data_dir):
     ctx = Context(spark, data_dir)
     transfers = _usdx(ctx, ["from", "to", "amount_usd"])
     return _wallets.wallet_pagerank(spark, transfers)
+
+
+# -- models -------------------------------------------------------------------
+
+from marketlens.plans import models  # noqa: E402
+
+FORECAST_HORIZON = 14
+
+
+def volume_forecast(spark, data_dir):
+    return models.volume_forecast(activity_series(spark, data_dir), FORECAST_HORIZON)
+
+
+def wallet_segments(spark, data_dir):
+    return models.wallet_segments(models.wallet_features(_counted(Context(spark, data_dir))))
