@@ -15,8 +15,9 @@ from marketlens.sources.platforms import PlatformDirectory
 def sentinel_drop_audit(fills: DataFrame, registrations: DataFrame, metadata: DataFrame,
                         directory: PlatformDirectory, platform: str = "halcyon", since="2025-01-01") -> DataFrame:
     """Fills and notional per day and the first rule that drops them from the sentinel report."""
+    day_col = F.col("evt_block_date") if "evt_block_date" in fills.columns else F.to_date("evt_block_time")
     venue = fills.where(directory.is_role("contract_address", "exchange", platform)
-                        & (F.to_date("evt_block_time") >= F.lit(since).cast("date")))
+                        & (day_col >= F.lit(since).cast("date")))
     sided = side_by_sentinel(venue)
     names = broadcast_if_bounded(markets.token_market_map(registrations, metadata, directory, platform)
                                  .withColumn("_mapped", F.lit(True)))

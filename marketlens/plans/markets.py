@@ -31,7 +31,7 @@ from marketlens.operators.select import latest_per_key
 from marketlens.operators.sides import side_by_registry, side_by_sentinel, unpivot_tokens
 from marketlens.sources.platforms import PlatformDirectory
 
-FILL_COLUMNS = ["evt_block_time", "evt_block_number", "evt_index", "evt_tx_hash", "contract_address",
+FILL_COLUMNS = ["evt_block_time", "evt_block_date", "evt_block_number", "evt_index", "evt_tx_hash", "contract_address",
                 "maker", "taker", "makerAssetId", "takerAssetId", "makerAmountFilled", "takerAmountFilled"]
 
 REPORT_COLUMNS = ["Notional_Volume", "Volume", "Daily_Trades", "Daily_Users"]
@@ -96,8 +96,9 @@ def market_daily_sentinel(fills: DataFrame, registrations: DataFrame, metadata:
     whose newest market has no usable title are dropped.  Markets are keyed
     by name, so conditions sharing a name merge.
     """
+    day_col = F.col("evt_block_date") if "evt_block_date" in fills.columns else F.to_date("evt_block_time")
     venue = fills.where(directory.is_role("contract_address", "exchange", platform)
-                        & (F.to_date("evt_block_time") >= F.lit(since).cast("date")))
+                        & (day_col >= F.lit(since).cast("date")))
     sided = side_by_sentinel(venue).where(F.col("token_id").isNotNull())
     names = broadcast_if_bounded(
         token_market_map(registrations, metadata, directory, platform)

@@ -70,7 +70,11 @@ class ChainTables:
             wanted = list(dict.fromkeys([*keys, *columns]))
             df = df.select(*wanted)
         if not self.deduplicated and keys:
-            df = df.dropDuplicates(list(keys))
+            # Copies of an event are identical in every column, so a distinct over the
+            # projected columns (identity included) keeps one row per event.  Grouping
+            # keys of any type run as a hash aggregate, unlike first() buffers on binary
+            # columns, which force a sort-based aggregate.
+            df = df.distinct()
         if columns is not None:
             df = df.select(*columns)
         return df
