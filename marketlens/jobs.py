@@ -7,10 +7,15 @@ returns the result DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import markets
+from marketlens.operators import profiling, sketches
+from marketlens.plans import audits, cohorts, flows, markets, models, platforms, trading
+from marketlens.plans import wallets as _wallets
+from marketlens.sources import ingest as _ingest
 from marketlens.sources.catalogue import catalogue_snapshot as _catalogue_snapshot
 from marketlens.sources.chain import ChainTables
 from marketlens.sources.platforms import PlatformDirectory
@@ -144,10 +149,6 @@ def market_daily_all_platforms(spark, data_dir):
 
 # -- trader cohorts -----------------------------------------------------------
 
-import datetime as _dt  # noqa: E402
-
-from marketlens.plans import cohorts  # noqa: E402
-from marketlens.plans import platforms  # noqa: E402
 
 BALANCE_COHORTS = (
     cohorts.CohortSpec("halcyon traders", ("halcyon",), "fills", 64_726_315, _dt.date(2025, 10, 21), True),
@@ -243,7 +244,6 @@ def platform_tvl(spark, data_dir):
 
 # -- trader and market analytics ---------------------------------------------
 
-from marketlens.plans import audits, flows, trading  # noqa: E402
 
 TRADE_FILL_COLUMNS = ["evt_block_time", "evt_block_number", "evt_index", "evt_tx_hash", "contract_address",
                       "maker", "taker", "makerAssetId", "takerAssetId", "makerAmountFilled", "takerAmountFilled"]
@@ -464,8 +464,6 @@ def cohort_overlap(spark, data_dir):
 
 # -- profiles, sketches and samples -------------------------------------------
 
-from marketlens.operators import profiling, sketches  # noqa: E402
-
 
 def describe_transfers(spark, data_dir):
     ctx = Context(spark, data_dir)
@@ -517,8 +515,6 @@ def sampled_fills(spark, data_dir):
 
 # -- ingest -------------------------------------------------------------------
 
-from marketlens.sources import ingest as _ingest  # noqa: E402
-
 
 def ingest_order_fills(spark, data_dir):
     ctx = Context(spark, data_dir)
@@ -535,8 +531,6 @@ def ingest_event_logs(spark, data_dir):
 
 # -- wallet graphs ------------------------------------------------------------
 
-from marketlens.plans import wallets as _wallets  # noqa: E402
-
 
 def wallet_clusters(spark, data_dir):
     ctx = Context(spark, data_dir)
@@ -552,7 +546,6 @@ def wallet_pagerank(spark, data_dir):
 
 # -- models -------------------------------------------------------------------
 
-from marketlens.plans import models  # noqa: E402
 
 FORECAST_HORIZON = 14
 

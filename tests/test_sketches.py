@@ -58,7 +58,9 @@ def test_heavy_hitters_bounds(spark, sf001):
 def test_sample_is_reproducible_and_sized(spark, sf001):
     first = jobs.sampled_fills(spark, sf001).collect()
     second = jobs.sampled_fills(spark, sf001).collect()
-    key = lambda r: (bytes(r.evt_tx_hash), r.evt_index, r.platform)
+    def key(r):
+        return bytes(r.evt_tx_hash), r.evt_index, r.platform
+
     assert sorted(map(key, first)) == sorted(map(key, second))
     assert len(set(map(key, first))) == len(first)
     t = ChainTables(spark, sf001)
