@@ -1,11 +1,10 @@
 """Iterative graph algorithms on edge DataFrames: connected components and weighted PageRank.
 
-Each iteration is a join of the edge table with the current vertex state
-followed by a grouped aggregation, so the work is spread over the cluster
-by vertex key (hub vertices are combined map-side).  The vertex state is
-checkpointed to the session's shared checkpoint folder after every
-iteration: lineage stays one iteration long, and a lost executor only
-recomputes from the last checkpoint.
+Each iteration joins the edge table with the current vertex state and
+aggregates, so the work is spread over the cluster by vertex key (hub
+vertices are combined map-side).  The state of every iteration is stored in
+the session's shared checkpoint folder: lineage stays one iteration long,
+and a lost executor only costs the work since the last stored state.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import ensure_checkpoint_dir, save_table
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -22,38 +21,47 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
             .select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct())
 
 
+def _flatten(parents: DataFrame) -> DataFrame:
+    """Replace every vertex's parent by the root of its tree (pointer jumping, log of the depth)."""
+    while True:
+        up = parents.select(F.col("id").alias("parent"), F.col("parent").alias("_up"))
+        jumped = save_table(parents.join(up, "parent", "left")
+                            .select("id", F.coalesce("_up", "parent").alias("parent"),
+                                    F.col("_up").isNotNull().alias("_moved")), "components")
+        parents = jumped.select("id", "parent")
+        if jumped.where("_moved").isEmpty():
+            return parents
+
+
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its connected component.
 
     ``vertices`` has column ``id``; ``edges`` has undirected ``a``, ``b``.
-    Min-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of
-    that label.  Labels only decrease and stay inside the component, so the
-    loop ends exactly at the component minimum (it runs until no label
-    changes, in a number of rounds that grows with the log of the diameter).
+    Rounds of contraction: every vertex with a smaller neighbour hooks onto
+    the smallest one, the trees are flattened by pointer jumping, and the
+    edges are rewritten between the roots, dropping those inside a tree.
+    Of two neighbours at most one is a root, so each round removes at least
+    half of the vertices that still have edges: the number of rounds grows
+    with the log of the vertex count whatever the shape of the graph.  Every
+    join reads two stored tables, so adaptive execution can split the rows of
+    a hub or of a giant component over many tasks.
     """
-    ensure_checkpoint_dir(spark)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    both = both.checkpoint()
-    ids = vertices.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    while True:
-        neighbour_min = (both.join(labels.select(F.col("id").alias("src"), "label"), "src")
-                         .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_nb")))
-        proposed = (labels.join(neighbour_min, "id", "left")
-                    .select("id", F.least("label", F.coalesce("_nb", "label")).alias("label")))
-        jumped = (proposed.alias("p")
-                  .join(proposed.select(F.col("id").alias("_lid"), F.col("label").alias("_ll")),
-                        F.col("p.label") == F.col("_lid"), "left")
-                  .select(F.col("p.id").alias("id"),
-                          F.least(F.col("p.label"), F.coalesce("_ll", F.col("p.label"))).alias("label")))
-        updated = jumped.checkpoint()
-        changed = (updated.join(labels.select("id", F.col("label").alias("_old")), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
+    edges = save_table(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                       "components")
+    left = edges.where(F.col("a") != F.col("b"))
+    labels = (vertices.select("id").unionByName(edges.select(F.col("a").alias("id")))
+              .unionByName(edges.select(F.col("b").alias("id"))).distinct()
+              .select("id", F.col("id").alias("label")))
+    while not left.isEmpty():
+        hooks = save_table(left.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("parent")), "components")
+        roots = _flatten(hooks)
+        for end in ("a", "b"):
+            left = (left.join(roots.select(F.col("id").alias(end), F.col("parent").alias("_root")), end, "left")
+                    .withColumn(end, F.coalesce("_root", end)).drop("_root"))
+        left = save_table(undirected_edges(left, "a", "b"), "components")
+        labels = (labels.join(roots.select(F.col("id").alias("label"), "parent"), "label", "left")
+                  .select("id", F.coalesce("parent", "label").alias("label")))
+    return labels
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:

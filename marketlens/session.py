@@ -10,11 +10,10 @@ required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for running the reports: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed shuffle partitions.
@@ -66,6 +65,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "marketlens", job, uuid.uuid4().hex)
-    return path
+    return f"{checkpoint_root(spark).rstrip('/')}/marketlens/{job}/{uuid.uuid4().hex}"
+
+
+def save_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` does, but computes the frame only
+    once, keeps columns prunable and gives the planner the measured size.
+    A lost executor costs nothing: the files are on shared storage.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

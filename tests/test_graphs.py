@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 
 from marketlens import jobs
+from marketlens.operators.graph import connected_components
 from tests.conftest import duckdb_views
 
 
@@ -83,3 +84,11 @@ def test_wallet_pagerank_matches_power_iteration(spark, sf001):
     assert abs(total - 1.0) < 1e-6
     for v in nodes:
         assert abs(got[v].rank - rank[idx[v]]) <= 1e-4 * rank[idx[v]]
+
+
+def test_components_of_a_long_chain(spark):
+    order = [*range(1, 1000), 0]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    vertices = spark.createDataFrame([(5000,), (7,)], "id long")
+    got = {r.id: r.label for r in connected_components(spark, vertices, edges).collect()}
+    assert got == {**{v: 0 for v in order}, 5000: 5000}
