@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from marketlens.session import save_table
 # How text is split into words before merging; white space and letters are those of Unicode.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SLOTS = 1 << 16
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 _NEVER = 1 << 60
 
 
@@ -86,37 +87,128 @@ def _merged(word: Column, ranks: Column) -> Column:
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
 
-def frequent_words(texts: DataFrame, ranks: Mapping[bytes, int], most: int) -> dict[str, tuple[int, ...]]:
-    """The ids of the ``most`` frequent words of a column ``text``, counted over all rows."""
-    words = (texts.select(F.explode(F.regexp_extract_all("text", F.lit("(?U)" + SPLIT), F.lit(0))).alias("word"))
-             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("octet_length(word) <= 64")
-             .orderBy(F.desc("n"), "word").limit(most).select("word"))
-    stored = save_table(words, "byte_bpe").repartition(4 * texts.sparkSession.sparkContext.defaultParallelism)
-    encoded = stored.select("word", word_ids(F.encode("word", "UTF-8"), rank_map(ranks)).alias("ids")).toPandas()
-    return {word: tuple(map(int, ids)) for word, ids in zip(encoded["word"], encoded["ids"])}
-
-
-def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
-    """The ids of one word by ranked merges."""
-    if word in ranks:
-        return (ranks[word],)
-    if len(word) > 256:
-        return _merge_long_word(word, ranks)
-    pieces = [word[i:i + 1] for i in range(len(word))]
-    pairs = [ranks.get(word[i:i + 2], _NEVER) for i in range(len(word) - 1)]
-    while pairs and (lowest := min(pairs)) < _NEVER:
-        i = pairs.index(lowest)
-        pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
-        del pairs[i]
-        if i:
-            pairs[i - 1] = ranks.get(pieces[i - 1] + pieces[i], _NEVER)
-        if i < len(pairs):
-            pairs[i] = ranks.get(pieces[i] + pieces[i + 1], _NEVER)
-    return tuple(ranks[p] for p in pieces)
-
-
-def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
-    """The same with a queue of pairs, whose time hardly exceeds the length of the word."""
+def frequent_words(texts: DataFrame, ranks: Mapping[bytes, int], most: int) -> dict[str, Sequence[int]]:
+    """The ids of the most frequent words of letters in a column ``text``, counted over all rows; at most ``most``.
+
+    Words are chosen by how often they occur, in steps of a few percent, so no task needs to sort them all.
+    """
+    step = F.floor(F.log2("n") * 16)
+    words = save_table(texts.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\p{L}+"), F.lit(0))).alias("word"))
+                       .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("octet_length(word) <= 64")
+                       .select("word", step.alias("step")), "byte_bpe")
+    room, lowest = most, None
+    for row in words.groupBy("step").count().orderBy(F.desc("step")).collect():  # 16 rows per doubling of the corpus
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["step"]
+    if lowest is None:
+        return {}
+    chosen = words.where(F.col("step") >= lowest).repartition(4 * texts.sparkSession.sparkContext.defaultParallelism)
+    encoded = chosen.select("word", word_ids(F.encode("word", "UTF-8"), rank_map(ranks)).alias("ids")).toPandas()
+    return {word: list(map(int, ids)) for word, ids in zip(encoded["word"], encoded["ids"])}
+
+
+class Merges:
+    """Ranked merges of many distinct words at once."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.ranks = ranks
+        self.letters = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.base = max(ranks.values()) + 1
+        pairs = {ranks[piece[:i]] * self.base + ranks[piece[i:]]: rank for piece, rank in ranks.items()
+                 for i in range(1, len(piece)) if piece[:i] in ranks and piece[i:] in ranks}
+        self.pairs = np.array([*sorted(pairs), _NEVER], dtype=np.int64)
+        self.merged = np.array([*(pairs[p] for p in self.pairs[:-1].tolist()), _NEVER], dtype=np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * self.base + right
+        place = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[place] == pair, self.merged[place], _NEVER)
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each word has.
+
+        Words of equal length merge in step: one pair each, until none of theirs has a rank.
+        """
+        merged: list[tuple[np.ndarray, np.ndarray]] = []  # numbers of words, and their ids as rows
+        by_length = defaultdict(list)
+        for i, word in enumerate(words):
+            raw = word.encode("utf-8", "surrogatepass")
+            if raw in self.ranks:
+                merged.append((np.array([i]), np.array([[self.ranks[raw]]])))
+            elif len(raw) > 64:
+                merged.append((np.array([i]), np.array([merge_long_word(raw, self.ranks)])))
+            else:
+                by_length[len(raw)].append((i, raw))
+        for length, group in by_length.items():
+            number = np.array([i for i, _ in group])
+            pieces = self.letters[np.frombuffer(b"".join([raw for _, raw in group]), dtype=np.uint8)].reshape(-1, length)
+            ranks = self._rank(pieces[:, :-1], pieces[:, 1:])
+            while ranks.size:
+                at = ranks.argmin(axis=1)
+                lowest = ranks[np.arange(len(at)), at]
+                if (done := lowest == _NEVER).any():
+                    merged.append((number[done], pieces[done]))
+                    number, pieces, ranks, at, lowest = (x[~done] for x in (number, pieces, ranks, at, lowest))
+                row, width = np.arange(len(number)), pieces.shape[1] - 1
+                pieces[row, at] = lowest
+                pieces = pieces[np.arange(width + 1) != at[:, None] + 1].reshape(len(number), width)
+                ranks = ranks[np.arange(width) != at[:, None]].reshape(len(number), width - 1)
+                for first in (at - 1, at):  # the pairs that the merged piece now forms
+                    inside = (first >= 0) & (first < width - 1)
+                    r, c = row[inside], first[inside]
+                    ranks[r, c] = self._rank(pieces[r, c], pieces[r, c + 1])
+            merged.append((number, pieces))
+        sizes = np.zeros(len(words), dtype=np.int64)
+        for number, pieces in merged:
+            sizes[number] = pieces.shape[1]
+        starts = np.cumsum(sizes) - sizes
+        ids = np.empty(sizes.sum(), dtype=np.int32)
+        for number, pieces in merged:
+            ids[starts[number][:, None] + np.arange(pieces.shape[1])] = pieces
+        return ids, sizes
+
+
+class WordNumbers(dict):
+    """Numbers of words in the order in which they were first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+class Encoder:
+    """Encodes texts with a dictionary of words that grows up to a bound and then starts anew."""
+
+    def __init__(self, merges: Merges, frequent: Mapping[str, Sequence[int]]):
+        self.merges, self.split, self.frequent = merges, regex.compile(SPLIT), frequent
+        self._start()
+
+    def _start(self) -> None:
+        self.numbers = WordNumbers(zip(self.frequent, range(len(self.frequent))))
+        self.sizes = np.fromiter(map(len, self.frequent.values()), dtype=np.int64, count=len(self.frequent))
+        self.ids = np.fromiter(chain.from_iterable(self.frequent.values()), dtype=np.int32)
+
+    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self.numbers) > len(self.frequent) + _REMEMBERED:
+            self._start()
+        words = [self.split.findall(text or "") for text in texts]
+        known = len(self.numbers)
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+        ids, sizes = self.merges.encode(list(islice(self.numbers, known, None)))
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        size = self.sizes[number]
+        end = np.cumsum(size)
+        first = (np.cumsum(self.sizes) - self.sizes)[number]
+        flat = self.ids[np.repeat(first - end + size, size) + np.arange(size.sum())]
+        last_word = np.cumsum([len(w) for w in words])[:-1]
+        return np.split(flat, np.concatenate([[0], end])[last_word])
+
+
+def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
+    """The ids of one word by a queue of pairs, in time hardly above proportion to its length."""
     pieces: list[bytes | None] = [word[i:i + 1] for i in range(len(word))]
     after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
     queue = [(ranks[word[i:i + 2]], i, word[i:i + 2]) for i in range(len(word) - 1) if word[i:i + 2] in ranks]
@@ -136,23 +228,6 @@ def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]
     return tuple(ranks[p] for p in pieces if p is not None)
 
 
-class _WordIds(dict):
-    """Ids of words: the frequent ones, and those met meanwhile as far as memory is set aside for them."""
-
-    def __init__(self, frequent: Mapping[str, tuple[int, ...]], ranks: Mapping[bytes, int]):
-        super().__init__(frequent)
-        self.frequent, self.ranks = frequent, ranks
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= len(self.frequent) + _REMEMBERED:
-            self.clear()
-            self.update(self.frequent)
-        ids = merge_word(word.encode("utf-8", "surrogatepass"), self.ranks)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
-
-
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
            text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole text, without special tokens.
@@ -162,16 +237,14 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
     """
     rows = pick(docs, doc_id, text).toDF("doc_id", "text")
     known = frequent_words(rows, ranks, frequent)
-    ranks = dict(ranks)
+    merges = Merges(ranks)  # made once and sent to the tasks
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, words = _WordIds(known, ranks), regex.compile(SPLIT)
+        encoder = Encoder(merges, known)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                ids = [np.fromiter(chain.from_iterable(map(ids_of.__getitem__, words.findall(t or ""))), dtype=np.int32)
-                       for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids})
+            for start in range(0, len(batch), 300):
+                part = batch.iloc[start:start + 300]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": encoder.encode(part["text"])})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(read, f"doc_id {kind}, ids array<int>")
@@ -179,13 +252,12 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
 
 def decoder(ranks: Mapping[bytes, int]):
     """A column function that turns an array of ids back into bytes; null for null, empty for no ids."""
-    pieces: Sequence[bytes] = [piece for piece, _ in sorted(ranks.items(), key=lambda x: x[1])]
-    places = {rank: i for i, rank in enumerate(sorted(ranks.values()))}
-    dense = len(places) == max(places, default=-1) + 1
+    pieces = np.full(max(ranks.values()) + 1, None, dtype=object)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        get = pieces.__getitem__ if dense else (lambda i: pieces[places[i]])
-        return pd.Series([None if row is None else b"".join(map(get, row.tolist())) for row in ids], dtype=object)
+        return pd.Series([None if row is None else b"".join(pieces[row.astype(np.int64)].tolist()) for row in ids], dtype=object)
 
     return decode

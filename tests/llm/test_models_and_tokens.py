@@ -5,6 +5,7 @@ import random
 import re
 
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -26,10 +27,10 @@ def test_byte_bpe(spark):
         rows = encoded.select("doc_id", "ids", byte_bpe.decoder(ranks)("ids").alias("back")).collect()
         assert {r.doc_id: r.ids for r in rows} == want
         assert all(bytes(r.back) == (texts[r.doc_id] or "").encode() for r in rows)
-    words = sorted({w for t in texts for w in re.findall(r" ?\w+", t or "") if len(w) < 30})
+    words = sorted({w for t in texts for w in re.findall(r" ?\w+", t or "") if len(w) < 30 and len(regex.findall(byte_bpe.SPLIT, w)) == 1})
     table = spark.createDataFrame([(w,) for w in words], "word string")
     folded = table.select("word", byte_bpe.word_ids(F.encode("word", "UTF-8"), byte_bpe.rank_map(ranks)).alias("ids")).collect()
-    assert all(r.ids == list(byte_bpe.merge_word(r.word.encode(), ranks)) for r in folded)
+    assert {r.word: r.ids for r in folded} == {w: library.encode_ordinary(w) for w in words}
     assert byte_bpe.encode(docs.where("doc_id < 0"), ranks).count() == 0
 
 
