@@ -32,8 +32,7 @@ def is_held_out(doc_id: str = "doc_id"):
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SentenceModel:
     """The sentence model, learned from documents that aren't held out."""
-    sample = labelled_documents(docs, labels.where(~is_held_out()), "toxic")
-    return toxicity.fit(sample["text"], sample["label"])
+    return toxicity.fit_on(labelled_documents(docs, labels.where(~is_held_out()), "toxic"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = quality.co_train(labelled_documents(docs, labels, "quality", quality.PAGE_COLUMNS, per_class=2000),
-                             unlabelled_documents(docs, labels, quality.PAGE_COLUMNS))
+    known = labelled_documents(docs, labels, "quality", quality.PAGE_COLUMNS, per_class=2000).toPandas()
+    model = quality.co_train(known.sort_values(["doc_id", "label"]), unlabelled_documents(docs, labels, quality.PAGE_COLUMNS))
     return quality.score_quality(docs, model)
 
 

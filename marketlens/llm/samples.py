@@ -12,7 +12,7 @@ from marketlens.llm.frames import pick
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, columns: tuple[str, ...] = ("text",),
-                       per_class: int = 3000, longest: int = 50_000) -> pd.DataFrame:
+                       per_class: int = 3000, longest: int = 50_000) -> DataFrame:
     """At most ``per_class`` documents with label 0 and as many with 1, as columns plus ``label``.
 
     Which ones is decided by a hash of ``doc_id`` over all labels, so reruns
@@ -23,7 +23,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, columns:
     chosen = reduce(DataFrame.unionByName, [known.where(F.col("label") == value).distinct()
                                             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1)])
     rows = pick(docs, "doc_id", *columns).where(F.length(F.coalesce("text", F.lit(""))) <= longest)
-    return (rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "label").toPandas())
+    return rows.join(F.broadcast(chosen), "doc_id")
 
 
 def unlabelled_documents(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = ("text",),

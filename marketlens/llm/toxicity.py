@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -62,16 +64,30 @@ class SentenceModel(dict):
         return -math.expm1(-evidence), offending
 
 
-def _screened(doc: np.ndarray, feature: np.ndarray, toxic: np.ndarray, n_features: int, keep: int, least: int) -> np.ndarray:
-    """The features whose documents are toxic clearly more, or less, often than others."""
-    pairs = np.unique(doc.astype(np.int64) * n_features + feature)
-    with_feature = np.bincount(pairs % n_features, minlength=n_features)
-    toxic_with = np.bincount(pairs % n_features, weights=toxic[pairs // n_features], minlength=n_features)
+def _telling_features(texts: Sequence[str | None], toxic: np.ndarray, keep: int, least: int) -> set[int]:
+    """Checksums of the features whose texts are toxic clearly more, or less, often than others.
+
+    Features are counted by checksum, so that memory holds a few bytes for each that a text has.
+    """
+    numbers: dict[str, list[int]] = {}
+    found = []
+    for text in texts:
+        if len(numbers) > 100_000:
+            numbers.clear()
+        own: set[int] = set()
+        for word in set(WORD.findall((text or "").lower())):
+            if word not in numbers:
+                numbers[word] = [zlib.crc32(f.encode("utf-8", "surrogatepass")) for f in word_features(word)]
+            own.update(numbers[word])
+        found.append(np.fromiter(own, dtype=np.uint32, count=len(own)))
+    feature, place = np.unique(np.concatenate(found), return_inverse=True)
+    with_feature = np.bincount(place)
+    toxic_with = np.bincount(place, weights=np.repeat(toxic, [len(f) for f in found]))
     share = toxic.mean()
-    surprise = np.abs(toxic_with - share * with_feature) / np.sqrt(np.maximum(with_feature, 1) * share * (1 - share))
+    surprise = np.abs(toxic_with - share * with_feature) / np.sqrt(with_feature * share * (1 - share))
     surprise[with_feature < least] = 0
     best = np.argsort(-surprise, kind="stable")[:keep]
-    return best[surprise[best] >= 4]
+    return set(feature[best[surprise[best] >= 4]].tolist())
 
 
 def fit(texts: Sequence[str | None], toxic: Sequence[int], keep: int = 5000, least: int = 4, rounds: int = 400,
@@ -82,39 +98,24 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], keep: int = 5000, lea
     Without texts of both labels, nothing is toxic.
     """
     y = np.asarray(toxic, dtype=float)
-    if not len(y) or y.min() == y.max():
+    if not len(y) or y.min() == y.max() or not any(WORD.search(t or "") for t in texts):
         return SentenceModel({}, -20.0)
-    vocabulary: dict[str, int] = {}
-    words, sentence_of_word, doc_of_sentence = [], [], []
+    telling = _telling_features(texts, y, keep, least)
+    kept: dict[str, int] = {}
+    places: dict[str, list[int]] = {}
+    features, rows, docs = array("l"), array("l"), array("l")  # feature and sentence of each occurrence; text of each sentence
     for d, text in enumerate(texts):
+        if len(places) > 100_000:
+            places.clear()
         for sentence in SENTENCE.findall((text or "").lower()):
-            for w in set(WORD.findall(sentence)):
-                words.append(vocabulary.setdefault(w, len(vocabulary)))
-                sentence_of_word.append(len(doc_of_sentence))
-            doc_of_sentence.append(d)
-    if not words:
-        return SentenceModel({}, -20.0)
-    numbers: dict[str, int] = {}
-    owned = [[numbers.setdefault(f, len(numbers)) for f in word_features(w)] for w in vocabulary]
-    sizes = np.fromiter(map(len, owned), dtype=np.int64, count=len(owned))
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    flat = np.concatenate([np.asarray(o) for o in owned])
-    word, sentence, doc = np.asarray(words), np.asarray(sentence_of_word), np.asarray(doc_of_sentence)
-
-    def features_of(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n = sizes[word]
-        offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        return flat[np.repeat(starts[word], n) + offset], np.repeat(row, n)
-
-    pairs = np.unique(doc[sentence].astype(np.int64) * len(vocabulary) + word)
-    feature, in_doc = features_of(pairs % len(vocabulary), pairs // len(vocabulary))
-    kept = _screened(in_doc, feature, y, len(numbers), keep, least)
-    place = np.full(len(numbers), -1)
-    place[kept] = np.arange(len(kept))
-    useful = np.zeros(len(vocabulary), dtype=bool)
-    useful[np.repeat(np.arange(len(vocabulary)), sizes)[place[flat] >= 0]] = True
-    feature, row = features_of(word[useful[word]], sentence[useful[word]])
-    feature, row = place[feature[place[feature] >= 0]], row[place[feature] >= 0]
+            for word in set(WORD.findall(sentence)):
+                if word not in places:
+                    places[word] = [kept.setdefault(f, len(kept)) for f in word_features(word)
+                                    if zlib.crc32(f.encode("utf-8", "surrogatepass")) in telling]
+                features.extend(places[word])
+                rows.extend([len(docs)] * len(places[word]))
+            docs.append(d)
+    feature, row, doc = (np.array(x, dtype=np.int64) for x in (features, rows, docs))
 
     weights, bias = np.zeros(len(kept)), -6.0
     mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
@@ -127,8 +128,21 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], keep: int = 5000, lea
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         move = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    names = list(numbers)
-    return SentenceModel({names[f]: float(w) for f, w in zip(kept, weights)}, float(bias))
+    return SentenceModel(dict(zip(kept, weights.tolist())), float(bias))
+
+
+def fit_on(sample: DataFrame) -> SentenceModel:
+    """Fit on a bounded sample with the columns ``doc_id``, ``text`` and ``label``; one task does it, not Spark's driver."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            rows = pd.concat(parts).sort_values(["doc_id", "label"])
+            model = fit(rows["text"].tolist(), rows["label"].tolist())
+            yield pd.DataFrame({"feature": [None, *model.features], "weight": [model.bias, *model.features.values()]})
+
+    weights = {r.feature: r.weight for r in sample.repartition(1).mapInPandas(run, "feature string, weight double").collect()}
+    bias = weights.pop(None, -20.0)
+    return SentenceModel(weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
