@@ -25,24 +25,13 @@ REGISTRY_PLATFORM = "meridian"
 SENTINEL_SINCE = "2025-01-01"
 
 
-_DIRECTORIES: dict[tuple[str, str], PlatformDirectory] = {}
-
-
-def _directory(spark: SparkSession, tables: ChainTables) -> PlatformDirectory:
-    """The platform directory of a data folder, read once per Spark application."""
-    key = (spark.sparkContext.applicationId, tables.path("platform_contracts"))
-    if key not in _DIRECTORIES:
-        _DIRECTORIES[key] = PlatformDirectory.from_frame(tables.raw("platform_contracts"))
-    return _DIRECTORIES[key]
-
-
 class Context:
     """Tables and the platform directory of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.tables = ChainTables(spark, data_dir)
-        self.directory = _directory(spark, self.tables)
+        self.directory = PlatformDirectory.from_frame(self.tables.raw("platform_contracts"))
 
     def fills(self, columns=None, where=None) -> DataFrame:
         return self.tables.events("order_fills", columns, where)
@@ -508,7 +497,7 @@ def sampled_fills(spark, data_dir):
             "takerAssetId", "makerAmountFilled", "takerAmountFilled", "fee"]
     fills = ctx.exchange_fills(None, cols)
     picked = sketches.bernoulli_sample(fills, ["evt_tx_hash", "evt_index"], SAMPLE_FRACTION, SAMPLE_SEED)
-    tagged = ctx.directory.with_platform(picked, "contract_address")
+    tagged = picked.withColumn("platform", ctx.directory.platform_of("contract_address"))
     return tagged.select("evt_tx_hash", "evt_index", "platform", "evt_block_time", "maker", "taker", "makerAssetId",
                          "takerAssetId", "makerAmountFilled", "takerAmountFilled", "fee")
 

@@ -129,11 +129,14 @@ def order_daily_report(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def token_registry(registrations: DataFrame, directory: PlatformDirectory) -> DataFrame:
-    """One row per token registration and slot, with platform, canonical token id and hex condition."""
+    """One row per token registration and slot, with platform, canonical token id and hex condition.
+
+    An exchange that several platforms list counts for the first one by name.
+    """
     regs = registrations.select(
         "contract_address", hex_text("conditionId").alias("condition_hex"), "evt_block_number",
         "evt_block_time", "token0", "token1")
-    slots = unpivot_tokens(directory.with_platform(regs, "contract_address", keep_unknown=True))
+    slots = unpivot_tokens(regs.withColumn("platform", directory.platform_of("contract_address")))
     return (slots.select("platform", "contract_address", "token_id", "condition_hex",
                          F.col("outcome").cast("int").alias("outcome"), "evt_block_number", "evt_block_time")
             .dropDuplicates(["platform", "contract_address", "token_id", "condition_hex", "evt_block_number",
