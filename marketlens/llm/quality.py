@@ -11,6 +11,7 @@ kept aside, and that combination scores the corpus.
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -143,6 +144,22 @@ def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4,
     return CoTrained((models[0], models[1]), fit_linear(logits, y[aside], ridge=1e-3))
 
 
+def fit_on(sample: DataFrame) -> CoTrained:
+    """Co-train on a bounded sample with ``doc_id``, ``PAGE_COLUMNS`` and ``label`` (null: unlabelled).
+
+    One task does it, not Spark's driver.  Without any row, every score is 0.5.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            rows = pd.concat(parts).sort_values(["doc_id", "label", "text"])
+            known = rows["label"].notna()
+            yield pd.DataFrame({"model": [pickle.dumps(co_train(rows[known], rows[~known]))]})
+
+    fitted = sample.repartition(1).mapInPandas(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else CoTrained(None, None)
+
+
 def score_quality(docs: DataFrame, model: CoTrained, keep_from: float = 0.5, doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is better), each view's logit and ``kept``.
 

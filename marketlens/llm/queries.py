@@ -62,9 +62,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    known = labelled_documents(docs, labels, "quality", quality.PAGE_COLUMNS, per_class=2000).toPandas()
-    model = quality.co_train(known.sort_values(["doc_id", "label"]), unlabelled_documents(docs, labels, quality.PAGE_COLUMNS))
-    return quality.score_quality(docs, model)
+    known = labelled_documents(docs, labels, "quality", quality.PAGE_COLUMNS, per_class=2000)
+    others = unlabelled_documents(docs, labels, quality.PAGE_COLUMNS)
+    return quality.score_quality(docs, quality.fit_on(known.unionByName(others, allowMissingColumns=True)))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,4 +115,7 @@ def test_quality_on_held_out_pages(spark):
     assert sum(r.kept == (r.doc_id % 3 > 0) for r in rows) >= 290
     odd = quality.score_quality(documents(spark, odd_texts(), lambda i: None), model).collect()
     assert len(odd) == len(odd_texts()) and all(0 <= r.score <= 1 for r in odd)
+    fitted = quality.fit_on(spark.createDataFrame(pages.assign(doc_id=range(len(pages)), label=pages["label"].where(pages.index < 200).astype(float))))
+    assert fitted.views is not None
+    assert quality.fit_on(spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long, label int")).constant == 0.5
     assert quality.co_train(pages[:3], pages[:0]).score(*quality.views_of(pages[:2]))[0].tolist() == [2 / 3, 2 / 3]
