@@ -13,7 +13,7 @@ from marketlens.functions.ids import (
 )
 from marketlens.functions.amounts import raw_to_units, raw_to_exact_units
 from marketlens.functions.names import display_name
-from marketlens.functions.time import day_start, hour_start, iso_weekday, utc_day, week_start
+from marketlens.functions.time import day_start, epoch_seconds, hour_start, iso_weekday, utc_day, week_start
 
 __all__ = [
     "canonical_token_id",
@@ -25,6 +25,7 @@ __all__ = [
     "raw_to_exact_units",
     "display_name",
     "day_start",
+    "epoch_seconds",
     "hour_start",
     "utc_day",
     "week_start",

@@ -24,7 +24,8 @@ def raw_to_exact_units(c, decimals: int = COLLATERAL_DECIMALS, integer_digits: i
 
     The decimal point is placed by string manipulation, so no digit is lost
     to floating point; sums of such decimals are exact to the last digit.
-    Amounts with more than ``integer_digits`` whole digits become NULL.
+    A number with more than ``integer_digits`` whole digits fails the job,
+    so that no amount leaves a sum unseen; text that is no number is NULL.
     """
     raw = _col(c)
     width = F.greatest(F.length(raw), F.lit(decimals + 1))
@@ -34,4 +35,6 @@ def raw_to_exact_units(c, decimals: int = COLLATERAL_DECIMALS, integer_digits: i
         F.lit("."),
         F.substr(padded, width - decimals + 1, F.lit(decimals)),
     )
-    return text.try_cast(f"decimal({integer_digits + decimals},{decimals})")
+    exact = text.try_cast(f"decimal({integer_digits + decimals},{decimals})")
+    too_large = F.raise_error(F.concat(F.lit("amount too large for exact sums: "), raw))
+    return F.when(exact.isNull() & raw.rlike("^[0-9]+$"), too_large).otherwise(exact)

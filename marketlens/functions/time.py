@@ -24,7 +24,14 @@ def day_start(ts) -> Column:
 
 def hour_start(ts) -> Column:
     """A block time truncated to the hour, as ``timestamp_ntz``."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    c = _col(ts)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.date_part(F.lit("SECOND"), c))
+
+
+def epoch_seconds(ts) -> Column:
+    """Whole seconds from 1970 to a block time."""
+    c = _col(ts)
+    return F.unix_date(F.to_date(c)).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def week_start(day) -> Column:

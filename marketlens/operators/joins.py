@@ -1,4 +1,4 @@
-"""Join operators: size-checked broadcast, as-of lookup by validity interval, and semi joins."""
+"""As-of lookup by validity interval."""
 
 from __future__ import annotations
 
@@ -7,23 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows shipped to every executor by a broadcast join.
-# Above it, the join falls back to a shuffle join planned by Spark (with
-# adaptive execution splitting skewed partitions).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check runs ``df.limit(max_rows + 1).count()``, so it stops reading as
-    soon as the bound is exceeded.  Beyond the bound the frame is returned
-    unchanged and Spark picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def validity_intervals(events: DataFrame, keys: Sequence[str], at: str, value: str,
                        start: str = "start_block", end: str = "end_block") -> DataFrame:
     """Turn point events into half-open validity intervals per key.
@@ -42,20 +25,17 @@ def validity_intervals(events: DataFrame, keys: Sequence[str], at: str, value: s
 
 
 def asof_join(facts: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str,
-              value: str, how: str = "left", start: str = "start_block", end: str = "end_block",
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              value: str, how: str = "left", start: str = "start_block", end: str = "end_block") -> DataFrame:
     """Backward as-of join: attach the interval value valid at each fact's ``at``.
 
     An equi-join on ``keys`` plus the range condition ``start <= at < end``
     (open end when NULL).  Because intervals of one key never overlap, each
     fact matches at most one interval, so a left join neither multiplies
-    nor drops facts.  The interval side is broadcast when its size is
-    within bound; otherwise it is a sort-merge join on the keys.
+    nor drops facts.  Spark picks the join strategy from measured sizes.
     """
-    renamed = intervals.select(*[F.col(k).alias(f"_iv_{k}") for k in keys],
-                               F.col(start).alias("_iv_start"), F.col(end).alias("_iv_end"),
-                               F.col(value).alias(value))
-    side = broadcast_if_bounded(renamed, max_broadcast_rows)
+    side = intervals.select(*[F.col(k).alias(f"_iv_{k}") for k in keys],
+                            F.col(start).alias("_iv_start"), F.col(end).alias("_iv_end"),
+                            F.col(value).alias(value))
     cond = [facts[k] == side[f"_iv_{k}"] for k in keys]
     cond.append(side["_iv_start"] <= facts[at])
     cond.append(side["_iv_end"].isNull() | (facts[at] < side["_iv_end"]))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import canonical_token_id, raw_to_units
-from marketlens.operators.joins import DEFAULT_BROADCAST_ROWS
 
 # Asset id that stands for the collateral token in fills.
 COLLATERAL_ASSET_ID = "0"
@@ -40,63 +39,36 @@ def unpivot_tokens(registrations: DataFrame, columns: Sequence[str] = ("token0",
 
 
 def registry_flags(fills: DataFrame, tokens: DataFrame, token_col: str = "token_id",
-                   hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,),
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,), spread: int = 256) -> DataFrame:
     """Add ``maker_registered`` and ``taker_registered``: is each asset id a registered token?
 
     Membership is tested with two left joins against the distinct registered
-    ids (text equality).  The registered set is broadcast when its size is
-    within bound.  Beyond it the joins shuffle on the asset id, where the
-    collateral sentinel sits on one side of nearly every fill: the
-    ``hot_ids`` then get spread, never-matching join keys and their
-    membership comes from a lookup of at most ``len(hot_ids)`` rows, so no
-    task receives all of the hot key's rows.
+    ids (text equality).  The collateral sentinel sits on one side of nearly
+    every fill, so each of the ``hot_ids`` is joined under ``spread`` keys:
+    a fill takes one of them by its event, a registered hot id has them all.
     """
-    registered = tokens.select(F.col(token_col).alias("_tok")).distinct()
-    n = registered.limit(max_broadcast_rows + 1).count()
-    hot = list(hot_ids)
-
-    if n <= max_broadcast_rows:
-        reg = F.broadcast(registered.withColumn("_hit", F.lit(True)))
-
-        def key(c):
-            return F.col(c)
-
-        def flag(hit, c):
-            return hit.isNotNull()
-    else:
-        hot_registered = {r._tok for r in registered.where(F.col("_tok").isin(*hot)).collect()}
-        reg = registered.withColumn("_hit", F.lit(True))
-        salt = (F.abs(F.xxhash64("evt_tx_hash", "evt_index")) % 1024).cast("string")
-
-        def key(c):
-            return F.when(F.col(c).isin(*hot), F.concat(F.lit("#"), salt)).otherwise(F.col(c))
-
-        def flag(hit, c):
-            hot_flag = F.lit(False)
-            for h in hot:
-                hot_flag = hot_flag | ((F.col(c) == F.lit(h)) & F.lit(h in hot_registered))
-            return F.when(F.col(c).isin(*hot), hot_flag).otherwise(hit.isNotNull())
-
-    m = reg.select(F.col("_tok").alias("_m_tok"), F.col("_hit").alias("_m_hit"))
-    t = reg.select(F.col("_tok").alias("_t_tok"), F.col("_hit").alias("_t_hit"))
-    out = (fills.withColumn("_mk", key("makerAssetId")).withColumn("_tk", key("takerAssetId"))
-           .join(m, F.col("_mk") == F.col("_m_tok"), "left")
-           .join(t, F.col("_tk") == F.col("_t_tok"), "left")
-           .withColumn("maker_registered", flag(F.col("_m_hit"), "makerAssetId"))
-           .withColumn("taker_registered", flag(F.col("_t_hit"), "takerAssetId")))
-    return out.drop("_mk", "_tk", "_m_tok", "_m_hit", "_t_tok", "_t_hit")
+    registered = tokens.select(F.col(token_col).alias("_tok")).where(F.col("_tok").isNotNull()).distinct()
+    part = F.when(F.col("_tok").isin(*hot_ids), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    known = registered.select("_tok", F.explode(part).alias("_part"))
+    event_part = F.pmod(F.xxhash64("evt_tx_hash", "evt_index"), F.lit(spread)).cast("int")
+
+    out = fills
+    for asset, flag in (("makerAssetId", "maker_registered"), ("takerAssetId", "taker_registered")):
+        keyed = out.withColumn("_asset_part", F.when(F.col(asset).isin(*hot_ids), event_part).otherwise(0))
+        hit = known.select(F.col("_tok").alias("_hit"), F.col("_part").alias("_hit_part"))
+        out = (keyed.join(hit, (F.col(asset) == F.col("_hit")) & (F.col("_asset_part") == F.col("_hit_part")), "left")
+               .withColumn(flag, F.col("_hit").isNotNull()).drop("_hit", "_hit_part", "_asset_part"))
+    return out
 
 
 def side_by_registry(fills: DataFrame, tokens: DataFrame, token_col: str = "token_id",
-                     hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,),
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     hot_ids: Sequence[str] = (COLLATERAL_ASSET_ID,)) -> DataFrame:
     """Keep fills with exactly one registered asset id; that asset is the token.
 
     The other side's amount becomes the notional (see :func:`registry_flags`
     for how membership is tested at scale).
     """
-    flagged = registry_flags(fills, tokens, token_col, hot_ids, max_broadcast_rows)
+    flagged = registry_flags(fills, tokens, token_col, hot_ids)
     kept = flagged.where(F.col("maker_registered") != F.col("taker_registered"))
     token = F.when(F.col("maker_registered"), F.col("makerAssetId")).otherwise(F.col("takerAssetId"))
     amount = F.when(F.col("maker_registered"), F.col("takerAmountFilled")).otherwise(F.col("makerAmountFilled"))

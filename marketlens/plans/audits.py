@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import condition_key_unpadded, display_name, utc_day
-from marketlens.operators.joins import asof_join, broadcast_if_bounded
+from marketlens.functions import condition_key_unpadded, display_name, epoch_seconds, utc_day
+from marketlens.operators.joins import asof_join
 from marketlens.operators.sides import registry_flags, side_by_sentinel
 from marketlens.plans import markets
 from marketlens.sources.platforms import PlatformDirectory
@@ -19,7 +19,7 @@ def sentinel_drop_audit(fills: DataFrame, registrations: DataFrame, metadata: Da
     venue = fills.where(directory.is_role("contract_address", "exchange", platform)
                         & (day_col >= F.lit(since).cast("date")))
     sided = side_by_sentinel(venue)
-    names = broadcast_if_bounded(markets.token_market_map(registrations, metadata, directory, platform)
+    names = (markets.token_market_map(registrations, metadata, directory, platform)
                                  .withColumn("_mapped", F.lit(True)))
     joined = sided.join(names, sided["token_id"] == names["token"], "left")
     reason = (F.when(F.col("token_id").isNull(), "no_collateral_side")
@@ -42,7 +42,7 @@ def registry_drop_audit(fills: DataFrame, registrations: DataFrame, listings: Da
                            .otherwise(F.col("takerAssetId"))))
     intervals = markets.token_condition_intervals(registrations, directory, platform)
     placed = asof_join(with_token, intervals, ["token_id"], "evt_block_number", "condition_hex", "left")
-    per_key = broadcast_if_bounded(listings.groupBy("condition_hex").agg(
+    per_key = (listings.groupBy("condition_hex").agg(
         F.count("*").alias("_listings"), F.count(F.when(F.col("question").isNull(), 1)).alias("_null_q")))
     labelled = placed.join(per_key, "condition_hex", "left")
     reason = (F.when(F.col("maker_registered") & F.col("taker_registered"), "both_registered")
@@ -78,8 +78,7 @@ def arrival_lags(events: DataFrame, table_name: str, time_col: str) -> DataFrame
     ``(day, lag)`` value and a running count over each day's lag values finds
     the smallest lag with at least 99% of events at or below it.
     """
-    lag = (F.unix_timestamp(F.col("ingested_at").cast("timestamp"))
-           - F.unix_timestamp(F.col(time_col).cast("timestamp")))
+    lag = epoch_seconds("ingested_at") - epoch_seconds(time_col)
     per_lag = (events.select(utc_day(time_col).alias("day"), lag.alias("lag"))
                .groupBy("day", "lag").agg(F.count("*").alias("n")))
     w_day = Window.partitionBy("day")
@@ -159,7 +158,7 @@ def token_first_trade_lag(registry: DataFrame, fills: DataFrame, directory: Plat
     tagged = directory.with_platform(fills, "contract_address")
     legs = (tagged.select("platform", "evt_block_number", "evt_tx_hash", "evt_index",
                           F.explode(F.array_distinct(F.array("makerAssetId", "takerAssetId"))).alias("token_id")))
-    tokens = broadcast_if_bounded(first_reg)
+    tokens = first_reg
     trades = legs.join(tokens, ["platform", "token_id"], "inner")
     stats = trades.groupBy("platform", "token_id").agg(
         F.min("evt_block_number").alias("first_trade_block"),

@@ -15,11 +15,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import payload_word_tail, utc_day
-from marketlens.operators.joins import broadcast_if_bounded
 from marketlens.operators.series import date_spine, running_total
 from marketlens.sources.platforms import PlatformDirectory
 
@@ -116,7 +115,7 @@ def cohort_transfers(transfers: DataFrame, members: DataFrame, specs: Sequence[C
         "tx_hash", "evt_index", "block_time", "block_number", "amount_usd",
         F.inline(F.array(F.struct(F.lit("in").alias("direction"), F.col("to").alias("wallet")),
                          F.struct(F.lit("out").alias("direction"), F.col("from").alias("wallet")))))
-    cohorts = broadcast_if_bounded(members.select("category", "wallet"))
+    cohorts = members.select("category", "wallet")
     joined = legs.join(cohorts, "wallet", "inner").where(_bound_predicate(specs))
     return joined.select("category", "direction", "tx_hash", "evt_index", "block_time", "amount_usd")
 
@@ -132,24 +131,22 @@ def signed_daily_flows(transfers: DataFrame) -> DataFrame:
 
 def _calendar_flows(spark: SparkSession, flows: DataFrame, specs: Sequence[CohortSpec],
                     calendar_end) -> DataFrame:
-    """Flow rows with calendar cohorts laid on a gap-free calendar (missing days and NULLs are 0)."""
-    parts = []
-    plain = [s.category for s in specs if not s.calendar]
-    if plain:
-        parts.append(flows.where(F.col("category").isin(*plain)).select("category", "day", "flow"))
+    """Flow rows with calendar cohorts laid on a gap-free calendar (missing days and NULLs are 0).
+
+    A zero row for every calendar day joins the flows by union and goes again
+    where the day has flows, so ``flows`` is computed once.
+    """
+    rows = flows.select("category", "day", "flow", F.lit(True).alias("_moved"))
     for s in specs:
-        if not s.calendar:
-            continue
-        spine = date_spine(spark, s.since, calendar_end, "day")
-        own = flows.where(F.col("category") == F.lit(s.category)).select("day", "flow")
-        filled = (spine.join(own, "day", "left")
-                  .select(F.lit(s.category).alias("category"), "day",
-                          F.coalesce(F.col("flow"), F.lit(0.0)).alias("flow")))
-        parts.append(filled)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if s.calendar:
+            inside = F.col("day").between(F.lit(s.since), F.lit(calendar_end))
+            other = F.col("category") != F.lit(s.category)
+            rows = (rows.where(other | inside)
+                    .withColumn("flow", F.when(other, F.col("flow")).otherwise(F.coalesce("flow", F.lit(0.0))))
+                    .unionByName(date_spine(spark, s.since, calendar_end, "day").select(
+                        F.lit(s.category).alias("category"), "day", F.lit(0.0).alias("flow"), F.lit(False).alias("_moved"))))
+    any_moved = F.max("_moved").over(Window.partitionBy("category", "day"))
+    return rows.withColumn("_any", any_moved).where("_moved or not _any").select("category", "day", "flow")
 
 
 def trader_balances(spark: SparkSession, flows: DataFrame, specs: Sequence[CohortSpec],

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import raw_to_exact_units, utc_day
-from marketlens.operators.joins import broadcast_if_bounded
 from marketlens.operators.series import running_total
 from marketlens.sources.platforms import PlatformDirectory
 
@@ -42,7 +41,7 @@ def trader_platforms(traders: DataFrame) -> DataFrame:
 def whale_transfers(transfers: DataFrame, traders: DataFrame, threshold: float = WHALE_USD) -> DataFrame:
     """Large transfers with a trading wallet on either side, and the platforms of those traders."""
     big = transfers.where(F.col("amount_usd") >= F.lit(threshold))
-    per_wallet = broadcast_if_bounded(trader_platforms(traders))
+    per_wallet = trader_platforms(traders)
     f = per_wallet.select(F.col("wallet").alias("_fw"), F.col("platforms").alias("_fp"))
     t = per_wallet.select(F.col("wallet").alias("_tw"), F.col("platforms").alias("_tp"))
     joined = (big.join(f, big["from"] == f["_fw"], "left").join(t, big["to"] == t["_tw"], "left")
@@ -56,7 +55,7 @@ def whale_transfers(transfers: DataFrame, traders: DataFrame, threshold: float =
 
 def wallet_funding_source(transfers: DataFrame, traders: DataFrame) -> DataFrame:
     """For each trader, the sender of its first incoming transfer (by block, index, hash) and when."""
-    wallets = broadcast_if_bounded(traders.select("wallet").distinct())
+    wallets = traders.select("wallet").distinct()
     incoming = transfers.where(F.col("from") != F.col("to")).join(
         wallets, transfers["to"] == wallets["wallet"], "left_semi")
     order = F.struct("block_number", "evt_index", "tx_hash")
@@ -86,7 +85,7 @@ def vault_legs(transfers: DataFrame, directory: PlatformDirectory) -> DataFrame:
 
 def vault_flow_breakdown(legs: DataFrame, traders: DataFrame) -> DataFrame:
     """Daily deposits and withdrawals per vault, split by whether the counterparty trades there."""
-    tr = broadcast_if_bounded(traders.select("platform", F.col("wallet").alias("counterparty"),
+    tr = (traders.select("platform", F.col("wallet").alias("counterparty"),
                                              F.lit(True).alias("_trader")))
     joined = legs.join(tr, ["platform", "counterparty"], "left")
     kind = F.when(F.col("_trader"), "trader").otherwise("other")
@@ -97,7 +96,7 @@ def vault_flow_breakdown(legs: DataFrame, traders: DataFrame) -> DataFrame:
 
 def trader_net_deposits(legs: DataFrame, traders: DataFrame) -> DataFrame:
     """Per trader and platform: collateral deposited into and withdrawn from that platform's vault."""
-    tr = broadcast_if_bounded(traders.select("platform", F.col("wallet").alias("counterparty")))
+    tr = traders.select("platform", F.col("wallet").alias("counterparty"))
     own = legs.join(tr, ["platform", "counterparty"], "inner")
     dep = F.col("direction") == "deposit"
     agg = own.groupBy("platform", F.col("counterparty").alias("wallet")).agg(

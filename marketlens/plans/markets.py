@@ -25,7 +25,7 @@ from marketlens.functions import (
     hex_text,
     utc_day,
 )
-from marketlens.operators.joins import asof_join, broadcast_if_bounded, validity_intervals
+from marketlens.operators.joins import asof_join, validity_intervals
 from marketlens.operators.metrics import trade_metrics
 from marketlens.operators.select import latest_per_key
 from marketlens.operators.sides import side_by_registry, side_by_sentinel, unpivot_tokens
@@ -100,8 +100,7 @@ def market_daily_sentinel(fills: DataFrame, registrations: DataFrame, metadata:
     venue = fills.where(directory.is_role("contract_address", "exchange", platform)
                         & (day_col >= F.lit(since).cast("date")))
     sided = side_by_sentinel(venue).where(F.col("token_id").isNotNull())
-    names = broadcast_if_bounded(
-        token_market_map(registrations, metadata, directory, platform)
+    names = (token_market_map(registrations, metadata, directory, platform)
         .where(F.col("market_name").isNotNull()))
     labelled = sided.join(names, sided["token_id"] == names["token"], "inner")
     daily = trade_metrics(labelled.select(utc_day("evt_block_time").alias("Day"),
@@ -200,7 +199,7 @@ def market_daily_registry(fills: DataFrame, registrations: DataFrame, listings:
     sided = fills_registry_side(fills, registrations, directory, platform)
     intervals = token_condition_intervals(registrations, directory, platform)
     placed = asof_join(sided, intervals, ["token_id"], "evt_block_number", "condition_hex", "inner")
-    labels = broadcast_if_bounded(listings.select("condition_hex", F.col("question").alias("Question")))
+    labels = listings.select("condition_hex", F.col("question").alias("Question"))
     labelled = placed.join(labels, "condition_hex", "inner")
     daily = trade_metrics(labelled.select(F.col("day").alias("Day"), "Question", "notional",
                                           "evt_tx_hash", "maker", "taker"), ["Day", "Question"])

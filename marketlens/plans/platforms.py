@@ -36,6 +36,13 @@ def counted_fills(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
                     "notional"))
 
 
+def daily_activity(counted: DataFrame) -> DataFrame:
+    """Notional, volume, trades and users per platform and day."""
+    return trade_metrics(counted, ["platform", "Day"]).select(
+        "platform", "Day", F.col("notional_sum").alias("Notional_Volume"), (F.col("notional_sum") / 2).alias("Volume"),
+        F.col("trades").cast("bigint").alias("Daily_Trades"), F.col("users").cast("bigint").alias("Daily_Users"))
+
+
 def activity_series(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """Daily and cumulative notional, volume, trades and users per platform.
 
@@ -43,17 +50,10 @@ def activity_series(fills: DataFrame, directory: PlatformDirectory) -> DataFrame
     fill on that platform.
     """
     counted = counted_fills(fills, directory)
-    daily = trade_metrics(counted, ["platform", "Day"])
     first_days = (counted.select("platform", "Day", F.explode(F.array("maker", "taker")).alias("wallet"))
                   .groupBy("platform", "wallet").agg(F.min("Day").alias("Day"))
                   .groupBy("platform", "Day").agg(F.count("*").alias("new_users")))
-    joined = daily.join(first_days, ["platform", "Day"], "left").fillna(0, ["new_users"])
-    out = joined.select("platform", "Day",
-                        F.col("notional_sum").alias("Notional_Volume"),
-                        (F.col("notional_sum") / 2).alias("Volume"),
-                        F.col("trades").cast("bigint").alias("Daily_Trades"),
-                        F.col("users").cast("bigint").alias("Daily_Users"),
-                        "new_users")
+    out = daily_activity(counted).join(first_days, ["platform", "Day"], "left").fillna(0, ["new_users"])
     out = running_total(out, ["platform"], "Day", "Notional_Volume", "Cumulative_Notional_Volume")
     out = running_total(out, ["platform"], "Day", "Volume", "Cumulative_Volume")
     out = running_total(out, ["platform"], "Day", "Daily_Trades", "Cumulative_Trades")
@@ -133,15 +133,17 @@ def platform_daily_summary(spark, activity: DataFrame, fees: DataFrame, tvl: Dat
     act = activity.select("platform", F.col("Day").alias("day"), F.col("Notional_Volume").alias("notional"),
                           F.col("Daily_Trades").alias("trades"), F.col("Daily_Users").alias("users"))
     fee = fees.select("platform", F.col("Day").alias("day"), F.col("Daily_Fee").alias("fees"))
-    joined = (calendar.join(act, ["platform", "day"], "left").join(fee, ["platform", "day"], "left")
-              .join(tvl.select("platform", "day", F.col("tvl").alias("_tvl")), ["platform", "day"], "left"))
+    # Balances from before the calendar carry into it.
+    balance = tvl.where(F.col("platform").isin(*platforms)).select("platform", "day", F.col("tvl").alias("_tvl"))
+    joined = (calendar.withColumn("_asked", F.lit(True)).join(act, ["platform", "day"], "left").join(fee, ["platform", "day"], "left")
+              .join(balance, ["platform", "day"], "full"))
     w = Window.partitionBy("platform").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return joined.select(
         "platform", "day", F.coalesce("notional", F.lit(0.0)).alias("notional"),
         F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
         F.coalesce("fees", F.lit(0.0)).alias("fees"),
-        F.last("_tvl", ignorenulls=True).over(w).alias("tvl"))
+        F.last("_tvl", ignorenulls=True).over(w).alias("tvl"), "_asked").where("_asked").drop("_asked")
 
 
 def volume_anomaly_days(series: DataFrame, window_days: int = 28, threshold: float = 3.0) -> DataFrame:

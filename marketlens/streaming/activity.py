@@ -1,102 +1,83 @@
-"""Daily platform activity maintained from a fill feed read as a stream.
-
-Each micro-batch (``foreachBatch``) drops events already seen, appends the
-new ones to an event store, recomputes only the ``(platform, Day)`` rows the
-new events touch, from every event stored so far, and writes those rows as
-a new version of the sink.  Reading the sink keeps the newest version of
-each row.
-
-Exactly-once without deleting anything: every write goes to a fresh
-``epoch=<id>/attempt=<uuid>`` folder committed by Spark's commit protocol, the
-event store is read de-duplicated by event identity, and a batch replayed
-after a restart rewrites the same rows under the same epoch.  Progress and
-source offsets live in the streaming checkpoint, so a stopped query resumes
-where it left off.
+"""Daily reports maintained from a fill feed read as a stream.
+
+Each micro-batch (``foreachBatch``) adds its events to an event store laid
+out by day, recomputes the report for the days that occur in the batch from
+all their events so far, writes those rows, and last of all records which
+days they replace.  Readers see the rows of each day's newest record.
+
+Nothing is lost or counted twice, and nothing is deleted: every write goes to
+a fresh folder, the event store is read with repeated events once, and a
+batch replayed after a stop recomputes all of its days, whether or not its
+events were stored before.  Source offsets live in the streaming checkpoint.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.metrics import trade_metrics
-from marketlens.operators.sides import side_by_sentinel
 from marketlens.functions import utc_day
+from marketlens.plans import markets, platforms
 from marketlens.sources.platforms import PlatformDirectory
 
 EVENT_COLUMNS = ["evt_tx_hash", "evt_index", "evt_block_time", "contract_address", "maker", "taker",
                  "makerAssetId", "takerAssetId", "makerAmountFilled", "takerAmountFilled"]
-KEYS = ["evt_tx_hash", "evt_index"]
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
-def _read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENT_COLUMNS).distinct()
-
-
-def _daily_rows(events: DataFrame, directory: PlatformDirectory) -> DataFrame:
-    sided = side_by_sentinel(directory.with_platform(events, "contract_address"))
-    counted = (sided.where(F.col("token_id").isNotNull())
-               .select("platform", utc_day("evt_block_time").alias("Day"), "evt_tx_hash", "maker", "taker",
-                       "notional"))
-    daily = trade_metrics(counted, ["platform", "Day"])
-    return daily.select("platform", "Day", F.col("notional_sum").alias("Notional_Volume"),
-                        (F.col("notional_sum") / 2).alias("Volume"),
-                        F.col("trades").cast("bigint").alias("Daily_Trades"),
-                        F.col("users").cast("bigint").alias("Daily_Users"))
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, directory: PlatformDirectory,
-                work_dir: str) -> None:
-    """Merge one micro-batch of fill events into the event store and the sink."""
-    store = os.path.join(work_dir, "events")
-    sink = os.path.join(work_dir, "sink")
-    incoming = (batch.where(directory.is_role("contract_address", "exchange"))
-                .select(*EVENT_COLUMNS).distinct())
-    if _has_data(spark, store):
-        seen = spark.read.parquet(store).select(*KEYS)
-        incoming = incoming.join(seen, KEYS, "left_anti")
-    attempt = f"epoch={epoch}/attempt={uuid.uuid4().hex}"
-    new_path = os.path.join(store, attempt)
-    incoming.write.mode("errorifexists").parquet(new_path)
-    new_events = spark.read.parquet(new_path)
-    touched = (directory.with_platform(new_events, "contract_address")
-               .select("platform", utc_day("evt_block_time").alias("Day")).distinct())
-    if not touched.take(1):
-        return
-    touched_days = touched.select("Day").distinct()
-    events = _read_store(spark, store).join(
-        touched_days, utc_day(F.col("evt_block_time")) == touched_days["Day"], "left_semi")
-    rows = _daily_rows(events, directory).join(touched, ["platform", "Day"], "left_semi")
-    rows.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("errorifexists").parquet(
-        os.path.join(sink, attempt))
-
-
-def read_sink(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Current rows of the sink: the newest version of each ``(platform, Day)``."""
-    versions = spark.read.parquet(os.path.join(work_dir, "sink")).drop("attempt")
-    w = Window.partitionBy("platform", "Day")
-    newest = versions.withColumn("_latest", F.max("epoch").over(w)).where(F.col("epoch") == F.col("_latest"))
-    return newest.drop("_latest", "epoch").distinct()
-
-
-def run_platform_activity(spark: SparkSession, feed: DataFrame, directory: PlatformDirectory,
-                          work_dir: str) -> DataFrame:
-    """Consume everything available on the fill feed, then return the maintained daily rows."""
+
+# A report over fill events, one row per event; its rows carry the date ``Day``.
+Report = Callable[[DataFrame], DataFrame]
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, work_dir: str, report: Report) -> None:
+    """Store one micro-batch of fill events and replace the report's rows of its days."""
+    attempt = f"a{uuid.uuid4().hex}"
+    place = f"epoch={epoch}/attempt={attempt}"
+    incoming = batch.select(*EVENT_COLUMNS, utc_day("evt_block_time").alias("Day")).distinct()
+    (incoming.hint("rebalance", F.col("Day")).write.partitionBy("Day")
+     .parquet(f"{work_dir}/events/{place}"))
+
+    schema = incoming.schema.add("epoch", "long").add("attempt", "string")
+    events = spark.read.schema(schema).parquet(f"{work_dir}/events")
+    days = events.where((F.col("epoch") == epoch) & (F.col("attempt") == attempt)).select("Day").distinct()
+    landed = events.join(days, "Day", "left_semi").select(*EVENT_COLUMNS).distinct()
+    report(landed).write.parquet(f"{work_dir}/rows/{place}")
+    days.write.parquet(f"{work_dir}/days/{place}")
+
+
+def read_report(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current rows of the maintained report."""
+    newest = (spark.read.parquet(f"{work_dir}/days").groupBy("Day")
+              .agg(F.max(F.struct("epoch", "attempt")).alias("_newest")).select("Day", "_newest.*"))
+    rows = spark.read.parquet(f"{work_dir}/rows")
+    return rows.join(newest, ["Day", "epoch", "attempt"], "left_semi").drop("epoch", "attempt")
+
+
+def maintain(spark: SparkSession, feed: DataFrame, work_dir: str, report: Report) -> DataFrame:
+    """Consume everything available on the fill feed, then return the maintained rows.
+
+    Called again with the same ``work_dir``, it goes on where it stopped.
+    """
     query = (feed.writeStream
-             .foreachBatch(lambda df, epoch: apply_batch(spark, df, epoch, directory, work_dir))
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+             .foreachBatch(lambda batch, epoch: apply_batch(spark, batch, epoch, work_dir, report))
+             .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_sink(spark, work_dir)
+    return read_report(spark, work_dir)
+
+
+def platform_activity(spark: SparkSession, feed: DataFrame, directory: PlatformDirectory, work_dir: str) -> DataFrame:
+    """Notional, volume, trades and users per platform and day, kept current from the feed."""
+    fills = feed.where(directory.is_role("contract_address", "exchange"))
+    return maintain(spark, fills, work_dir, lambda events: platforms.daily_activity(
+        platforms.counted_fills(events, directory)))
+
+
+def market_daily(spark: SparkSession, feed: DataFrame, registrations: DataFrame, metadata: DataFrame,
+                 directory: PlatformDirectory, work_dir: str, platform: str = "halcyon") -> DataFrame:
+    """The sentinel venue's daily market report, kept current from the feed."""
+    fills = feed.where(directory.is_role("contract_address", "exchange", platform))
+    return maintain(spark, fills, work_dir, lambda events: markets.market_daily_sentinel(
+        events, registrations, metadata, directory, platform))
