@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import profiling, sketches
 from marketlens.plans import audits, cohorts, flows, markets, models, platforms, trading
 from marketlens.plans import wallets as _wallets
+from marketlens.session import save_table
 from marketlens.sources import ingest as _ingest
 from marketlens.sources.catalogue import catalogue_snapshot as _catalogue_snapshot
 from marketlens.sources.chain import ChainTables
@@ -92,12 +93,12 @@ def report_preview(spark, data_dir):
 
 def catalogue_snapshot(spark, data_dir):
     ctx = Context(spark, data_dir)
-    return _catalogue_snapshot(ctx.pages())
+    return save_table(_catalogue_snapshot(ctx.pages()), "catalogue_snapshot")
 
 
 def token_registry(spark, data_dir):
     ctx = Context(spark, data_dir)
-    return markets.token_registry(ctx.registrations(), ctx.directory)
+    return save_table(markets.token_registry(ctx.registrations(), ctx.directory), "token_registry")
 
 
 def registered_tokens(spark, data_dir):
@@ -379,7 +380,7 @@ def catalogue_coverage(spark, data_dir):
 
 
 def market_metadata_history(spark, data_dir):
-    return audits.market_metadata_history(Context(spark, data_dir).metadata())
+    return save_table(audits.market_metadata_history(Context(spark, data_dir).metadata()), "market_metadata_history")
 
 
 def metadata_name_changes(spark, data_dir):
@@ -456,7 +457,7 @@ def cohort_overlap(spark, data_dir):
 
 def describe_transfers(spark, data_dir):
     ctx = Context(spark, data_dir)
-    return profiling.describe(spark, ctx.tables.raw("token_transfers"), ["block_number", "evt_index", "amount_usd"])
+    return profiling.describe(ctx.tables.raw("token_transfers"), ["block_number", "evt_index", "amount_usd"])
 
 
 def column_profile(spark, data_dir):

@@ -1,22 +1,15 @@
-"""Whole-table profiles: summary statistics and per-column information.
-
-Quartiles are exact (linear interpolation between closest ranks) without
-gathering a column into one task: an approximate quantile pass brackets
-each target rank between two values, one more pass counts the values below
-each bracket and returns the few distinct values inside it, and the exact
-order statistics are read off those.  Bracket sizes are bounded by the
-sketch accuracy, not by the table size.
-"""
+"""Whole-table profiles: summary statistics, exact quantiles and per-column information."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import save_table
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -24,79 +17,53 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 100_000,
-                    max_bracket_values: int = 2_000_000) -> tuple[int, list[float | None]]:
-    """Count of non-NULL values and exact interpolated quantiles at ``probs`` (positions (n-1)p)."""
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return 0, [None for _ in probs]
-    eps = 2.0 / accuracy
-    while True:
-        qs = []
-        for p in probs:
-            qs += [max(0.0, p - eps), min(1.0, p + eps)]
-        approx = values.agg(F.percentile_approx("v", qs, accuracy).alias("q")).first().q
-        brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(probs))]
-        in_any = None
-        below = []
-        for i, (lo, hi) in enumerate(brackets):
-            cond = (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-            in_any = cond if in_any is None else in_any | cond
-            below.append(F.count(F.when(F.col("v") < F.lit(lo), 1)).alias(f"b{i}"))
-        below_counts = values.agg(*below).first()
-        inside = values.where(in_any).groupBy("v").count()
-        if inside.limit(max_bracket_values + 1).count() > max_bracket_values:
-            raise ValueError("quantile brackets too wide; raise accuracy")
-        counts = sorted((r.v, r["count"]) for r in inside.collect())
-        result = []
-        ok = True
-        for i, p in enumerate(probs):
-            lo, hi = brackets[i]
-            pos = (n - 1) * p
-            k0, k1 = math.floor(pos), math.ceil(pos)
-            start = below_counts[f"b{i}"]
-            window = [(v, c) for v, c in counts if lo <= v <= hi]
-            v0 = _value_at_rank(window, start, k0)
-            v1 = _value_at_rank(window, start, k1)
-            if v0 is None or v1 is None:
-                ok = False
-                break
-            result.append(v0 + (v1 - v0) * (pos - k0))
-        if ok:
-            return n, result
-        eps *= 4
-        if eps > 1:
-            raise RuntimeError("quantile bracketing did not converge")
-
-
-def _value_at_rank(window, start_rank, k):
-    rank = start_rank
-    for v, c in window:
-        if rank <= k < rank + c:
-            return v
-        rank += c
-    return None
-
-
-def describe(spark: SparkSession, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
-    cols = list(columns) if columns is not None else numeric_columns(df)
-    moments = df.agg(*[F.struct(F.count(c).alias("count"), F.avg(F.col(c).cast("double")).alias("mean"),
-                                F.stddev_samp(F.col(c).cast("double")).alias("std"),
-                                F.min(F.col(c).cast("double")).alias("min"),
-                                F.max(F.col(c).cast("double")).alias("max")).alias(c) for c in cols]).first()
-    rows = []
-    for c in cols:
-        m = moments[c]
-        _, (q1, q2, q3) = exact_quantiles(df, c, [0.25, 0.5, 0.75])
-        std = m["std"] if m["count"] >= 2 else None
-        if std is not None and math.isnan(std):
-            std = None
-        rows.append((c, int(m["count"]), m["mean"], std, m["min"], q1, q2, q3, m["max"]))
-    schema = ("column string, count bigint, mean double, std double, min double, p25 double, p50 double, "
-              "p75 double, max double")
-    return spark.createDataFrame(rows, schema)
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated between closest ranks (positions ``(n - 1) * p``).
+
+    Returns the ``keys`` and an array ``quantiles`` in the order of ``probs``.
+    Null values don't count; a group without others is left out.  Values are
+    counted and dealt over tasks by range, the counts of the ranges tell which
+    of them hold a wanted rank, and only those are ranked.
+    """
+    counted = (values.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value"))
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    dealt = save_table(counted.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()), "quantiles")
+
+    by_range = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.transform(F.array(*[F.lit(float(p)) for p in probs]), lambda p: (F.col("_n") - 1) * p)
+    ranges = (dealt.groupBy(*keys, "_range").agg(F.sum("_rows").alias("_size"))
+              .withColumn("_end", F.sum("_size").over(by_range))
+              .withColumn("_n", F.sum("_size").over(Window.partitionBy(*keys)))
+              .select(*keys, "_range", (F.col("_end") - F.col("_size")).alias("_start"), "_end", position.alias("_at")))
+    held = F.exists("_at", lambda at: (F.ceil(at) >= F.col("_start")) & (F.floor(at) < F.col("_end")))
+    inside = Window.partitionBy(*keys, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (dealt.join(ranges.where(held).drop("_end"), [*keys, "_range"])
+              .withColumn("_end", F.col("_start") + F.sum("_rows").over(inside)))
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_end") > rank) & (F.col("_end") - F.col("_rows") <= rank), F.col("_value")))
+
+    at = [F.get("_at", F.lit(i)) for i in range(len(probs))]
+    found = ranked.groupBy(*keys).agg(
+        F.array(*[F.struct(value_at(F.floor(a)).alias("low"), value_at(F.ceil(a)).alias("high"),
+                           F.max(a - F.floor(a)).alias("part")) for a in at]).alias("_found"))
+    return found.select(*keys, F.transform("_found", lambda q: q["low"] + (q["high"] - q["low"]) * q["part"]).alias("quantiles"))
+
+
+def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of each numeric column, nulls ignored."""
+    names = list(columns) if columns is not None else numeric_columns(df)
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column"), F.col(name).cast("double").alias("value"))
+                                          for name in names])))
+    quartiles = exact_quantiles(values, ["column"], "value", [0.25, 0.5, 0.75])
+    moments = df.agg(F.array(*[F.struct(
+        F.lit(name).alias("column"), F.count(name).alias("count"), F.avg(F.col(name).cast("double")).alias("mean"),
+        F.when(F.count(name) > 1, F.stddev_samp(F.col(name).cast("double"))).alias("std"),
+        F.min(F.col(name).cast("double")).alias("min"), F.max(F.col(name).cast("double")).alias("max"))
+        for name in names]).alias("moments"))
+    return (moments.select(F.inline("moments")).join(quartiles, "column", "left")
+            .select("column", "count", "mean", "std", "min", *[F.get("quantiles", F.lit(i)).alias(q)
+                                                               for i, q in enumerate(("p25", "p50", "p75"))], "max"))
 
 
 def column_info(df: DataFrame) -> DataFrame:

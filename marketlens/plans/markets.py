@@ -215,7 +215,7 @@ def market_daily_registry(fills: DataFrame, registrations: DataFrame, listings:
 def market_fills_all_platforms(fills: DataFrame, registrations: DataFrame,
                                directory: PlatformDirectory) -> DataFrame:
     """Fills of all platforms with token, notional, block time and as-of condition."""
-    sided = side_by_sentinel(directory.with_platform(fills, "contract_address"))
+    sided = side_by_sentinel(directory.with_first_platform(fills, "contract_address"))
     sided = sided.where(F.col("token_id").isNotNull() & (F.col("token_id") != F.lit("0")))
     points = _registration_points(registrations, directory, None, with_platform=True)
     intervals = validity_intervals(points, ["platform", "token_id"], "evt_block_number", "condition_hex")

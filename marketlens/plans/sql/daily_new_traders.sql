@@ -1,7 +1,8 @@
 -- Per platform and day: active, new and returning wallets and the running count of wallets.
 WITH fills AS (
   SELECT DISTINCT f.*, c.platform FROM order_fills f
-  JOIN platform_contracts c ON c.contract_address = f.contract_address AND c.role = 'exchange'
+  JOIN (SELECT contract_address, min(platform) AS platform FROM platform_contracts WHERE role = 'exchange' GROUP BY ALL) c
+    ON c.contract_address = f.contract_address
 ), counted AS (
   SELECT platform, CAST(evt_block_time AS DATE) AS day, evt_block_time, evt_tx_hash, evt_index, maker, taker,
          CASE WHEN makerAssetId = '0' THEN takerAssetId ELSE makerAssetId END AS token_id,

@@ -1,7 +1,8 @@
 -- Daily volume-weighted price per outcome token, in collateral per share.
 WITH fills AS (
   SELECT DISTINCT f.*, c.platform FROM order_fills f
-  JOIN platform_contracts c ON c.contract_address = f.contract_address AND c.role = 'exchange'
+  JOIN (SELECT contract_address, min(platform) AS platform FROM platform_contracts WHERE role = 'exchange' GROUP BY ALL) c
+    ON c.contract_address = f.contract_address
 ), priced AS (
   SELECT platform, evt_block_time, evt_block_number, evt_index, evt_tx_hash,
          CASE WHEN makerAssetId = '0' THEN takerAssetId ELSE makerAssetId END AS token_id,

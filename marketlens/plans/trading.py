@@ -28,7 +28,7 @@ def counted_fills(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     evt_tx_hash, maker, taker, token_id, notional, plus ``fee`` when present.
     """
     extra = ["fee"] if "fee" in fills.columns else []
-    sided = side_by_sentinel(directory.with_platform(fills, "contract_address"))
+    sided = side_by_sentinel(directory.with_first_platform(fills, "contract_address"))
     return (sided.where(F.col("notional").isNotNull())
             .select("platform", utc_day("evt_block_time").alias("day"), "evt_block_time", "evt_block_number",
                     "evt_index", "evt_tx_hash", "maker", "taker", "token_id", "notional", *extra))
@@ -122,7 +122,7 @@ def self_trade_daily(counted: DataFrame) -> DataFrame:
 
 def wash_trade_pairs(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """Wallet pairs that bought from each other in both directions on one outcome token."""
-    sided = side_by_sentinel(directory.with_platform(fills, "contract_address"))
+    sided = side_by_sentinel(directory.with_first_platform(fills, "contract_address"))
     trades = sided.where(F.col("notional").isNotNull() & (F.col("token_id") != F.lit(COLLATERAL_ASSET_ID))
                          & (F.col("maker") != F.col("taker")))
     buyer = F.when(F.col("makerAssetId") == F.lit(COLLATERAL_ASSET_ID), F.col("maker")).otherwise(F.col("taker"))
@@ -139,7 +139,7 @@ def wash_trade_pairs(fills: DataFrame, directory: PlatformDirectory) -> DataFram
 
 def priced_fills(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """Fills swapping one outcome token for collateral, with shares, collateral and price."""
-    tagged = directory.with_platform(fills, "contract_address")
+    tagged = directory.with_first_platform(fills, "contract_address")
     maker_pays = F.col("makerAssetId") == F.lit(COLLATERAL_ASSET_ID)
     taker_pays = F.col("takerAssetId") == F.lit(COLLATERAL_ASSET_ID)
     one_side = tagged.where(maker_pays != taker_pays)

@@ -8,97 +8,67 @@ that the snapshot is complete and turns it into one typed row per listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens.functions import condition_key_padded
 
-MARKET_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("condition_id", T.StringType()),
-    T.StructField("question", T.StringType()),
-    T.StructField("slug", T.StringType()),
-    T.StructField("outcomes", T.ArrayType(T.StringType())),
-    T.StructField("active", T.BooleanType()),
-    T.StructField("end_date", T.StringType()),
-])
-
-PAGE_SCHEMA = T.StructType([
-    T.StructField("pagination", T.StructType([
-        T.StructField("page", T.IntegerType()),
-        T.StructField("limit", T.IntegerType()),
-        T.StructField("totalPages", T.IntegerType()),
-        T.StructField("total", T.IntegerType()),
-    ])),
-    T.StructField("markets", T.ArrayType(MARKET_SCHEMA)),
-])
+# Stands behind a body when it is parsed, so that text after the body's own end can't go unnoticed.
+_END = "end of page"
 
 
 class IncompleteCatalogue(ValueError):
     """The stored pages do not cover pages 1..totalPages exactly once."""
 
 
-def extract_json_fields(df: DataFrame, col: str, schema: T.StructType, alias: str = "doc",
-                        fail_fast: bool = True) -> DataFrame:
-    """Parse JSON text into a typed struct column.
+def parse_page(body: Column) -> Column:
+    """The JSON document in ``body`` as a variant; anything but exactly one valid document fails the job.
 
-    With ``fail_fast`` a body that is not valid JSON fails the job instead of
-    silently becoming NULL, so a broken page can never drop its markets.
+    No field has a required type here, so a page stays readable when fields
+    that no report uses change.
     """
-    opts = {"mode": "FAILFAST"} if fail_fast else {}
-    return df.withColumn(alias, F.from_json(F.col(col), schema, opts))
-
-
-def explode_json_array(df: DataFrame, field: str, keep=(), position: str = "position",
-                       item: str = "item") -> DataFrame:
-    """One row per element of an array field; a missing or empty array gives none."""
-    return df.select(*keep, F.posexplode(F.col(field)).alias(position, item))
+    both = F.parse_json(F.concat(F.lit("["), F.coalesce(body, F.lit("")), F.lit(f', "{_END}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(both, "$[2]", "string").isNull()
+    return F.when(whole, F.variant_get(both, "$[0]", "variant")).otherwise(
+        F.raise_error(F.lit("a catalogue page holds more than one JSON document")))
 
 
 def check_pages(pages: DataFrame) -> int:
     """Validate page coverage and return ``totalPages`` from page 1.
 
-    Runs one small aggregate over the page table (one row per page).  Fails
-    unless pages 1..totalPages are each present exactly once; pages above
-    ``totalPages`` are ignored.
+    ``pages`` has ``page`` and the parsed ``doc``.  Fails unless pages
+    1..totalPages are each present exactly once; pages above ``totalPages``
+    are ignored, but must be valid as well.
     """
-    parsed = pages.select("page", F.from_json("body", PAGE_SCHEMA, {"mode": "FAILFAST"})
-                          .getField("pagination").getField("totalPages").alias("total"))
-    stats = parsed.agg(
-        F.max(F.when(F.col("page") == 1, F.col("total"))).alias("total"),
-        F.count(F.when(F.col("page") == 1, F.lit(1))).alias("firsts"),
-    ).first()
-    if stats is None or stats.firsts == 0:
+    stated = F.variant_get("doc", "$.pagination.totalPages", "int")
+    first = pages.where("page = 1").agg(F.count(F.lit(1)).alias("rows"), F.max(stated).alias("total")).first()
+    if not first.rows:
         raise IncompleteCatalogue("page 1 is missing")
-    total = stats.total
-    if total is None:
+    if first.total is None:
         raise IncompleteCatalogue("page 1 has no pagination.totalPages")
-    covered = (parsed.where((F.col("page") >= 1) & (F.col("page") <= total))
-               .agg(F.count("*").alias("rows"), F.countDistinct("page").alias("pages")).first())
-    if covered.rows != total or covered.pages != total:
+    wanted = F.when(F.col("page").between(1, first.total), F.col("page"))
+    covered = pages.agg(F.count(wanted).alias("rows"), F.countDistinct(wanted).alias("pages"),
+                        F.count(stated).alias("parsed")).first()  # the last one reads every body
+    if covered.rows != first.total or covered.pages != first.total:
         raise IncompleteCatalogue(
-            f"expected pages 1..{total} once each, found {covered.pages} distinct in {covered.rows} rows")
-    return int(total)
+            f"expected pages 1..{first.total} once each, found {covered.pages} distinct in {covered.rows} rows")
+    return first.total
 
 
-def catalogue_snapshot(pages: DataFrame, validate: bool = True) -> DataFrame:
+def catalogue_snapshot(pages: DataFrame) -> DataFrame:
     """One typed row per market listing of a complete catalogue snapshot.
 
     Columns: ``page``, ``position`` (0-based in the page), the raw
     ``condition_id`` and ``question``, the 64-digit ``condition_hex`` key
-    and ``fetched_at``.  Listings repeated across pages stay separate rows.
+    and ``fetched_at``.  Listings repeated across pages stay separate rows;
+    a missing or empty ``markets`` array gives none.
     """
-    total = check_pages(pages) if validate else None
-    docs = extract_json_fields(pages, "body", PAGE_SCHEMA)
-    if total is not None:
-        docs = docs.where((F.col("page") >= 1) & (F.col("page") <= total))
-    items = explode_json_array(docs, "doc.markets", keep=["page", "fetched_at"])
-    return items.select(
-        F.col("page").cast("int").alias("page"),
-        F.col("position").cast("int").alias("position"),
-        F.col("item.condition_id").alias("condition_id"),
-        condition_key_padded(F.col("item.condition_id")).alias("condition_hex"),
-        F.col("item.question").alias("question"),
-        "fetched_at",
-    )
+    parsed = pages.select("page", "fetched_at", parse_page(F.col("body")).alias("doc"))
+    total = check_pages(parsed)
+    items = (parsed.where(F.col("page").between(1, total))
+             .select("page", "fetched_at", F.posexplode(F.variant_get("doc", "$.markets", "array<variant>"))
+                     .alias("position", "item")))
+    condition_id = F.variant_get("item", "$.condition_id", "string")
+    return items.select(F.col("page").cast("int").alias("page"), F.col("position").cast("int").alias("position"),
+                        condition_id.alias("condition_id"), condition_key_padded(condition_id).alias("condition_hex"),
+                        F.variant_get("item", "$.question", "string").alias("question"), "fetched_at")

@@ -123,10 +123,9 @@ class PlatformDirectory:
         exploded = F.explode_outer(owners) if keep_unknown else F.explode(owners)
         return df.select("*", exploded.alias(out))
 
-    def platform_frame(self, spark, role: str = "exchange") -> DataFrame:
-        """The ``(contract_address, platform)`` pairs of a role as a small DataFrame."""
-        rows = [(c.address, c.platform) for c in self.by_role(role)]
-        return spark.createDataFrame(rows, "contract_address binary, platform string")
+    def with_first_platform(self, df: DataFrame, col: str, role: str = "exchange", out: str = "platform") -> DataFrame:
+        """Tag each row with one platform, the first by name that owns ``col``; rows of unknown contracts are dropped."""
+        return df.withColumn(out, self.platform_of(col, role)).where(F.col(out).isNotNull())
 
 
 def _as_list(x):

@@ -20,10 +20,20 @@ def test_catalogue_rejects_missing_page(spark):
         catalogue_snapshot(_pages(spark, [(1, None, body)])).collect()
 
 
-def test_catalogue_rejects_malformed_json(spark):
+@pytest.mark.parametrize("broken", ["", "{not json", '{"markets":[]', '{"markets":[]} more', '{"markets":[]}] more',
+                                    '{"markets":[]},{"markets":[]}'])
+@pytest.mark.parametrize("page", [2, 9])
+def test_catalogue_rejects_malformed_json(spark, broken, page):
     good = '{"pagination":{"totalPages":2},"markets":[]}'
-    with pytest.raises(Exception):
-        catalogue_snapshot(_pages(spark, [(1, None, good), (2, None, "{not json")])).collect()
+    rows = [(1, None, good), (2, None, good if page != 2 else broken), (9, None, good if page != 9 else broken)]
+    with pytest.raises(Exception, match="(?i)malformed|more than one"):
+        catalogue_snapshot(_pages(spark, rows)).collect()
+
+
+def test_catalogue_reads_pages_whatever_the_type_of_unused_fields(spark):
+    body = '{"pagination":{"totalPages":1},"markets":[{"id":"m-1","outcomes":"none","condition_id":"0xAB","question":"q"}]}'
+    row = catalogue_snapshot(_pages(spark, [(1, None, body)])).first()
+    assert (row.condition_id, row.question) == ("0xAB", "q")
 
 
 def test_catalogue_keys_and_empty_pages(spark):
