@@ -165,10 +165,15 @@ def wallets_from_logs(spark, data_dir):
     return cohorts.wallets_from_logs(logs, ctx.directory, REGISTRY_PLATFORM)
 
 
-def _cohort_transfer_rows(ctx: Context, specs=BALANCE_COHORTS):
+def cohort_members(ctx: Context, specs=BALANCE_COHORTS) -> DataFrame:
+    """The wallets of each balance cohort, from fills and creation logs."""
     fills = ctx.tables.raw("order_fills").select("contract_address", "maker", "taker")
     logs = ctx.tables.raw("event_logs").select("contract_address", "topic0", "data")
-    members = cohorts.cohort_members(fills, logs, ctx.directory, specs)
+    return cohorts.cohort_members(fills, logs, ctx.directory, specs)
+
+
+def _cohort_transfer_rows(ctx: Context, specs=BALANCE_COHORTS):
+    members = cohort_members(ctx, specs)
     window = cohorts.token_transfer_window(specs, ctx.directory.collateral())
     transfers = ctx.transfers(["tx_hash", "evt_index", "block_time", "block_number", "from", "to",
                                "amount_usd"], window)
@@ -316,6 +321,15 @@ def market_lifecycle(spark, data_dir):
     return trading.market_lifecycle(placed)
 
 
+def market_odds_daily(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return markets.market_odds_daily(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.registrations(), ctx.directory)
+
+
+def trader_migration_weekly(spark, data_dir):
+    return trading.trader_migration_weekly(_counted(Context(spark, data_dir)))
+
+
 def platform_market_share(spark, data_dir):
     return platforms.platform_market_share(activity_series(spark, data_dir))
 
@@ -443,6 +457,14 @@ def trader_net_deposits(spark, data_dir):
     return flows.trader_net_deposits(_vault_legs(ctx), _traders(ctx))
 
 
+def deposit_trade_funnel(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    paid = ctx.transfers(["block_time", "from", "to", "amount_usd"], platforms.vault_transfer_filter(ctx.directory)
+                         & F.col("amount_raw").rlike("[1-9]"))
+    fills = ctx.exchange_fills(None, ["evt_block_time", "contract_address", "maker", "taker"])
+    return flows.deposit_trade_funnel(flows.vault_legs(paid, ctx.directory), fills, ctx.directory)
+
+
 def cross_platform_wallets(spark, data_dir):
     return flows.cross_platform_wallets(_traders(Context(spark, data_dir)))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import raw_to_exact_units, utc_day
+from marketlens.functions import epoch_seconds, raw_to_exact_units, utc_day, week_start
+from marketlens.operators.profiling import exact_quantiles
 from marketlens.operators.series import running_total
+from marketlens.session import save_table
 from marketlens.sources.platforms import PlatformDirectory
 
 ZERO_ADDRESS = bytes(20)
@@ -141,3 +143,33 @@ def cohort_overlap(traders: DataFrame, platforms: list[str]) -> DataFrame:
     return out.select("platform_a", "platform_b", shared.cast("bigint").alias("shared"),
                       only_a.cast("bigint").alias("only_a"), only_b.cast("bigint").alias("only_b"),
                       F.try_divide(shared, shared + only_a + only_b).alias("jaccard"))
+
+
+def deposit_trade_funnel(legs: DataFrame, fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
+    """How many wallets that first funded a platform in a week went on to trade there, how soon, and to withdraw.
+
+    ``legs`` are the vault transfers of :func:`vault_legs` with an amount
+    above zero, ``fills`` one row per event.  A wallet starts with its first
+    deposit; the zero address and the platforms' own contracts don't count.
+    """
+    outside = ~F.col("counterparty").isin(ZERO_ADDRESS, *directory.all_addresses())
+    moves = (legs.where(outside).groupBy("platform", F.col("counterparty").alias("wallet"))
+             .agg(F.min(F.when(F.col("direction") == "deposit", F.col("block_time"))).alias("start"),
+                  F.max(F.when(F.col("direction") == "withdrawal", F.col("block_time"))).alias("last_withdrawal"))
+             .where(F.col("start").isNotNull()))
+    trades = (directory.with_first_platform(fills, "contract_address")
+              .select("platform", F.col("evt_block_time").alias("traded_at"), F.explode(F.array("maker", "taker")).alias("wallet")))
+    after = F.col("traded_at") >= F.col("start")
+    reached = (moves.join(trades, ["platform", "wallet"], "left").groupBy("platform", "wallet", "start", "last_withdrawal")
+               .agg(F.coalesce(F.max(F.col("traded_at") < F.col("start")), F.lit(False)).alias("before"),
+                    F.min(F.when(after, F.col("traded_at"))).alias("next_fill")))
+    cohorts = save_table(reached.select(
+        "platform", week_start(utc_day("start")).alias("cohort_week"), "before",
+        ((epoch_seconds("next_fill") - epoch_seconds("start")) / 3600).alias("hours"),
+        F.coalesce(F.col("last_withdrawal") >= F.col("start"), F.lit(False)).alias("withdrew")), "deposit_trade_funnel")
+    key = ["platform", "cohort_week"]
+    medians = exact_quantiles(cohorts, key, "hours", [0.5]).select(*key, F.get("quantiles", F.lit(0)).alias("median_hours"))
+    return (cohorts.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("depositors"), F.count_if("before").alias("traded_before"), F.count("hours").alias("traded"),
+        F.count_if(F.col("hours") < 168).alias("traded_7d"), F.count_if("withdrew").alias("withdrew"))
+        .join(medians, key, "left"))

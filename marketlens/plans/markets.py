@@ -15,7 +15,7 @@ Both end in the same fused daily aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import (
@@ -23,12 +23,14 @@ from marketlens.functions import (
     day_start,
     display_name,
     hex_text,
+    raw_to_units,
     utc_day,
 )
 from marketlens.operators.joins import asof_join, validity_intervals
 from marketlens.operators.metrics import trade_metrics
 from marketlens.operators.select import latest_per_key
-from marketlens.operators.sides import side_by_registry, side_by_sentinel, unpivot_tokens
+from marketlens.operators.sides import COLLATERAL_ASSET_ID, side_by_registry, side_by_sentinel, unpivot_tokens
+from marketlens.session import save_table
 from marketlens.sources.platforms import PlatformDirectory
 
 FILL_COLUMNS = ["evt_block_time", "evt_block_date", "evt_block_number", "evt_index", "evt_tx_hash", "contract_address",
@@ -236,3 +238,36 @@ def market_daily_all_platforms(fills: DataFrame, registrations: DataFrame,
         F.count(F.when(F.col("_leg") == 0, F.lit(1))).cast("bigint").alias("fills"),
         F.countDistinct("evt_tx_hash").cast("bigint").alias("trades"),
         F.countDistinct("_wallet").cast("bigint").alias("users"))
+
+
+def market_odds_daily(fills: DataFrame, registrations: DataFrame, directory: PlatformDirectory) -> DataFrame:
+    """Implied probability of every condition at the end of each day, carried over days without fills.
+
+    A fill of the condition's first token implies its price, one of the second
+    token the rest to one.  The token's registration as of the fill's block
+    tells which of them it is.
+    """
+    maker_pays = F.col("makerAssetId") == COLLATERAL_ASSET_ID
+    shares = raw_to_units(F.when(maker_pays, F.col("takerAmountFilled")).otherwise(F.col("makerAmountFilled")))
+    priced = (side_by_sentinel(directory.with_first_platform(fills, "contract_address"))
+              .where(maker_pays != (F.col("takerAssetId") == COLLATERAL_ASSET_ID)).where(shares > 0)
+              .withColumn("price", F.col("notional") / shares))
+    named = directory.with_platform(registrations, "contract_address").select(
+        "platform", "evt_block_number", hex_text("conditionId").alias("condition_hex"), "evt_index", "evt_tx_hash",
+        "token0", "token1")
+    points = unpivot_tokens(named).withColumn("registered", F.struct(
+        "condition_hex", "evt_index", "evt_tx_hash", (F.col("outcome") == 0).alias("is_first")))
+    intervals = validity_intervals(points, ["platform", "token_id"], "evt_block_number", "registered")
+    placed = asof_join(priced, intervals, ["platform", "token_id"], "evt_block_number", "registered", "inner")
+    implied = F.when(F.col("registered.is_first"), F.col("price")).otherwise(1 - F.col("price"))
+    daily = save_table(placed.groupBy("platform", "registered.condition_hex", utc_day("evt_block_time").alias("day")).agg(
+        F.max_by(implied, F.struct("evt_block_number", "evt_index", "evt_tx_hash")).alias("probability"),
+        F.count(F.lit(1)).alias("fills")), "market_odds")
+    last_days = daily.groupBy("platform").agg(F.max("day").alias("last_day"))
+    next_day = F.lead("day").over(Window.partitionBy("platform", "condition_hex").orderBy("day"))
+    until = F.coalesce(F.date_sub("next_day", 1), "last_day")
+    return (daily.withColumn("next_day", next_day).join(last_days, "platform")
+            .select("platform", "condition_hex", F.col("day").alias("traded_on"), "probability", "fills",
+                    F.explode(F.sequence("day", until)).alias("day"))
+            .select("platform", "condition_hex", "day", "probability",
+                    F.when(F.col("day") == F.col("traded_on"), F.col("fills")).otherwise(0).alias("fills")))

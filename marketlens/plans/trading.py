@@ -18,6 +18,7 @@ from marketlens.functions import hour_start, iso_weekday, raw_to_units, utc_day,
 from marketlens.operators.select import top_k_per_group
 from marketlens.operators.series import running_total
 from marketlens.operators.sides import COLLATERAL_ASSET_ID, side_by_sentinel
+from marketlens.session import save_table
 from marketlens.sources.platforms import PlatformDirectory
 
 
@@ -273,3 +274,30 @@ def market_lifecycle(placed: DataFrame) -> DataFrame:
                                                                      F.col("day").asc()], 1)
             .select("platform", "condition_hex", F.col("day").alias("peak_day")))
     return life.join(peak, ["platform", "condition_hex"], "left")
+
+
+def trader_migration_weekly(counted: DataFrame) -> DataFrame:
+    """Wallets, and their notional before and after, that moved from one home platform to another each week.
+
+    A wallet's home in a week is the platform with most of its fills (ties:
+    the greater notional, then the first name), or ``'none'``.  Each wallet
+    and week tells where the wallet is, and where it comes from a week later.
+    """
+    per_platform = (wallet_legs(counted).groupBy("wallet", week_start("day").alias("week"), "platform")
+                    .agg(F.count(F.lit(1)).alias("fills"), F.sum("notional").alias("notional")))
+    home = F.min(F.struct(-F.col("fills"), -F.col("notional"), F.col("platform").alias("platform")))
+    homes = save_table(per_platform.groupBy("wallet", "week").agg(home["platform"].alias("home"),
+                                                                  F.sum("notional").alias("notional")), "trader_migration")
+    last_week = homes.agg(F.max("week")).first()[0]
+    nothing = F.lit(None)
+    now = F.struct(F.col("week").alias("in_week"), nothing.cast("string").alias("from"), F.col("home").alias("to"),
+                   nothing.cast("double").alias("before"), F.col("notional").alias("after"))
+    later = F.struct(F.date_add("week", 7).alias("in_week"), F.col("home").alias("from"), nothing.cast("string").alias("to"),
+                     F.col("notional").alias("before"), nothing.cast("double").alias("after"))
+    moves = (homes.select("wallet", F.inline(F.array(now, later))).where(F.col("in_week") <= F.lit(last_week))
+             .groupBy("wallet", F.col("in_week").alias("week"))
+             .agg(*[F.coalesce(F.max(c), F.lit("none")).alias(f"{c}_platform") for c in ("from", "to")],
+                  *[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in ("before", "after")]))
+    return (moves.groupBy("week", "from_platform", "to_platform")
+            .agg(F.count(F.lit(1)).alias("wallets"), F.sum("before").alias("notional_before"),
+                 F.sum("after").alias("notional_after")))

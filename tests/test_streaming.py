@@ -1,4 +1,4 @@
-"""A maintained report survives a stop in the middle of a batch, and repeated and late events."""
+"""Maintained reports and alerts survive stops, and repeated and late events."""
 
 import os
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketlens import jobs
 from marketlens.plans import platforms
 from marketlens.session import new_work_dir
-from marketlens.streaming import activity
+from marketlens.sources.platforms import Contract, PlatformDirectory
+from marketlens.streaming import activity, alerts
 from tests.compare import same_rows
 from tests.conftest import data_root
 
@@ -36,3 +37,26 @@ def test_replayed_batch_loses_nothing(spark):
     want = jobs.activity_series(spark, folder).select(*got.columns)
     same, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert want.count() > 0 and same, why
+
+
+def test_one_alert_per_large_transfer(spark):
+    usdx, trader, other = b"U" * 20, b"T" * 20, b"O" * 20
+    directory = PlatformDirectory([Contract("halcyon", "collateral", usdx, None, None)])
+    traders = spark.createDataFrame([("halcyon", trader), ("tessel", trader)], "platform string, wallet binary")
+    schema = "contract_address binary, tx_hash binary, evt_index long, block_time timestamp_ntz, `from` binary, `to` binary, amount_usd double"
+    work_dir = new_work_dir(spark, "alert_test")
+    landing = f"{work_dir}/landing"
+
+    def run(rows):
+        (spark.createDataFrame([(token, tx, 0, None, sender, receiver, usd) for token, tx, sender, receiver, usd in rows], schema)
+         .write.mode("append").parquet(landing))
+        feed = spark.readStream.schema(schema).parquet(landing)
+        found = alerts.whale_alerts(spark, feed, traders, directory, work_dir)
+        return sorted((bytes(r.tx_hash), r.from_is_trader, r.to_is_trader, r.platforms) for r in found.collect())
+
+    both = ["halcyon", "tessel"]
+    assert run([(usdx, b"small", trader, other, 99_999.0), (usdx, b"strangers", other, other, 1e6)]) == []
+    first = (usdx, b"a", trader, other, 100_000.0)
+    assert run([first, first, (other, b"other token", trader, other, 1e6), (usdx, b"unpriced", trader, other, None)]) == [
+        (b"a", True, False, both)]
+    assert run([first, (usdx, b"b", other, trader, 2e5)]) == [(b"a", True, False, both), (b"b", False, True, both)]
