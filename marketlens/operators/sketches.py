@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -56,15 +57,18 @@ def bernoulli_sample(df: DataFrame, identity: Sequence[str], fraction: float, se
     return df.where(bucket < F.lit(int(round(fraction * HASH_BUCKETS))))
 
 
-def frequent_items(df: DataFrame, keys: Sequence[str], item: str, min_share: float,
-                   alias: str = "count") -> DataFrame:
-    """Items holding at least ``min_share`` of their group's rows, with their counts.
+def frequent_items(df: DataFrame, keys: Sequence[str], item: str, min_share: float, alias: str = "count",
+                   tracked: int = 8192) -> DataFrame:
+    """Values of a binary column that hold a share of their group's rows, found in one pass with bounded memory.
 
-    Counts come from one distributed aggregation that combines map-side
-    (hash aggregation spills instead of growing without bound); group totals
-    are a second, tiny aggregate joined back by key.
+    Reports every item with at least ``min_share`` of the rows and none below
+    half of that.  Each task keeps at most ``tracked`` counters per group,
+    and their sketches merge by aggregation; an estimated count is off by at
+    most about ``4 / tracked`` of the group's rows.
     """
-    counts = df.groupBy(*keys, item).agg(F.count("*").alias(alias))
-    totals = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    joined = counts.join(totals, list(keys), "inner")
-    return joined.where(F.col(alias) >= F.lit(min_share) * F.col("_n")).drop("_n")
+    limit = 0.75 * min_share
+    most = math.ceil(1 / limit) + 1  # so many items can reach the limit
+    sketched = df.select(*keys, F.hex(item).alias("_item")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(_item, {most}, {tracked})").alias("_top"))
+    return (sketched.select(*keys, "_n", F.inline("_top").alias("_item", alias)).where(F.col(alias) >= limit * F.col("_n"))
+            .select(*keys, F.unhex("_item").alias(item), alias))

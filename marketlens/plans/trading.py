@@ -98,14 +98,11 @@ def top_traders(wallets: DataFrame, k: int = 100) -> DataFrame:
 
 def market_maker_share(counted: DataFrame) -> DataFrame:
     """Per platform and day: distinct makers, the top maker by notional and its share."""
-    per_maker = counted.groupBy("platform", "day", "maker").agg(F.sum("notional").alias("maker_notional"))
-    day_w = Window.partitionBy("platform", "day")
-    stats = (per_maker.withColumn("makers", F.count("*").over(day_w))
-             .withColumn("total", F.sum("maker_notional").over(day_w)))
-    top = top_k_per_group(stats, ["platform", "day"], [F.col("maker_notional").desc(), F.col("maker").asc()], 1)
-    return top.select("platform", "day", F.col("makers").cast("bigint").alias("makers"),
-                      F.col("maker").alias("top_maker"), F.col("maker_notional").alias("top_notional"),
-                      F.when(F.col("total") != 0, F.col("maker_notional") / F.col("total")).alias("top_share"))
+    per_maker = counted.groupBy("platform", "day", "maker").agg(F.sum("notional").alias("notional"))
+    return (per_maker.groupBy("platform", "day").agg(
+        F.count(F.lit(1)).alias("makers"), F.min_by("maker", F.struct(-F.col("notional"), "maker")).alias("top_maker"),
+        F.max("notional").alias("top_notional"), F.sum("notional").alias("total"))
+        .withColumn("top_share", F.when(F.col("total") != 0, F.col("top_notional") / F.col("total"))).drop("total"))
 
 
 def self_trade_daily(counted: DataFrame) -> DataFrame:

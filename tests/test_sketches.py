@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators.sketches import frequent_items
 from marketlens.plans import trading
 from marketlens.sources.chain import ChainTables
 from marketlens.sources.platforms import PlatformDirectory
@@ -70,3 +71,12 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
         n = r["count"]
         k = sum(1 for x in first if x.platform == r.platform)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+
+
+def test_frequent_items_among_many_rare_ones(spark):
+    share = F.when(F.col("id") % 10 < 3, "hot").when(F.col("id") % 100 == 5, "warm").when(F.col("id") % 1000 == 17, "cool")
+    rows = spark.range(200_000).select(F.lit("g").alias("name"), F.coalesce(share, F.col("id").cast("string")).cast("binary").alias("item"))
+    found = {bytes(r.item): r["count"] for r in frequent_items(rows, ["name"], "item", 0.01).collect()}
+    assert set(found) == {b"hot", b"warm"}
+    assert abs(found[b"hot"] - 60_000) <= 1000 and abs(found[b"warm"] - 2000) <= 1000
+    assert frequent_items(rows.where("false"), ["name"], "item", 0.01).count() == 0
