@@ -61,11 +61,13 @@ class ApproximationFile:
 
     def best(self, query: np.ndarray, own_id: int, upper: np.ndarray, gap: float, k: int,
              floor: int | None) -> list[tuple[int, int]]:
-        """``(-score, id)`` of the best k for one query, without its own row and those under ``floor``."""
+        """``(-score, id)`` of the best k for one query, without its own rows and those under ``floor``."""
+        others = self.ids != own_id
+        upper = np.where(others, upper, -np.inf)  # else own rows would raise the cut-off for the others
         at_least = -np.inf if floor is None else floor
-        if len(upper) > k + 1:  # one of them may be the query's own row
-            at_least = max(at_least, np.partition(upper, -(k + 1))[-(k + 1)] - gap)
-        near = np.flatnonzero(upper >= at_least)
+        if len(upper) > k:
+            at_least = max(at_least, np.partition(upper, -k)[-k] - gap)
+        near = np.flatnonzero(others & (upper >= at_least))
         near = near[np.argsort(-upper[near], kind="stable")]
         found: list[tuple[int, int]] = []
         step = 4 * k
@@ -74,7 +76,7 @@ class ApproximationFile:
                 break  # no vector further on can reach the k-th result
             rows = near[start:start + step]
             scores = self.exact[rows].astype(np.int64) @ query.astype(np.int64)
-            found += [(-int(s), int(i)) for s, i in zip(scores, self.ids[rows]) if i != own_id]
+            found += [(-int(s), int(i)) for s, i in zip(scores, self.ids[rows])]
             found = sorted(found)[:k]
             step *= 2
         return found

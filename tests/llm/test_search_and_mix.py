@@ -33,6 +33,14 @@ def test_top_k(spark):
     assert top_k(few.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_top_k_of_a_repeated_id(spark):
+    rows = [(0, [1.0, 0.5])] * 20 + [(i, [i / 100, 0.0]) for i in range(1, 31)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = top_k(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [
+        (rank, i, 1024 * math.floor(1024 * i / 100)) for rank, i in enumerate(range(30, 20, -1), 1)]
+
+
 def _targets(sizes, weights=(5, 2, 1), share=1.5):
     names = sorted((s for s in sizes if s is not None)) + [s for s in sizes if s is None]
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
