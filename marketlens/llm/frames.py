@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import save_table
+
 
 def pick(df: DataFrame, *names: str) -> DataFrame:
     """Select columns by exact name, also when others differ only in case.
@@ -22,8 +24,10 @@ def read_table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def rows_of(df: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` whose ``doc_id`` is in the single column of ``ids``, all columns as they were."""
-    key = f"_{df.columns.index(doc_id)}"
+def store_numbered(df: DataFrame, job: str) -> DataFrame:
+    """Store ``df`` with its columns named ``_0``, ``_1`` and so on, and a number ``_row`` that only one row has.
+
+    The numbers tell rows apart that have no id or repeat one; being stored, they are the same on every read.
+    """
     numbered = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
-    return numbered.join(ids.toDF(key), key, "left_semi").select(*numbered.columns).toDF(*df.columns)
+    return save_table(numbered.withColumn("_row", F.monotonically_increasing_id()), job)

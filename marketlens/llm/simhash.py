@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import pick, rows_of
+from marketlens.llm.frames import pick, store_numbered
 from marketlens.operators.graph import connected_components
 from marketlens.session import save_table
 
@@ -105,6 +105,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
                      text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents without near duplicates: the smallest id of each component stays."""
-    groups = near_duplicates(docs, shingle, max_distance, text, doc_id)
-    return rows_of(docs, groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), doc_id)
+    """The documents without near duplicates: of each component one row stays, that with the smallest id.
+
+    Rows that repeat an id are documents like any other, as are those without
+    one; such a row stays only if none of its component has an id.
+    """
+    key, content = (f"_{docs.columns.index(name)}" for name in (doc_id, text))
+    stored = store_numbered(docs, "simhash")
+    groups = near_duplicates(stored, shingle, max_distance, content, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))).alias("first")
+    kept = groups.join(stored.select("_row", key), "_row").groupBy("component_id").agg(first).select("first._row")
+    return stored.join(kept, "_row", "left_semi").drop("_row").toDF(*docs.columns)

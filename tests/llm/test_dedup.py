@@ -57,6 +57,14 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({groups.find(i) for i in range(len(texts))})
 
 
+def test_one_row_stays_of_a_repeated_document(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 60) for _ in range(4)]
+    docs = documents(spark, texts)
+    twice = docs.unionByName(docs.where("doc_id < 2"))
+    assert sorted(r.doc_id for r in keep_one_of_each(twice).collect()) == [0, 1, 2, 3]
+
+
 def test_line_dedup(spark):
     rng = random.Random(4)
     footers = ["All rights reserved.", "  Share this page  ", "Subscribe to the letter"]
