@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.frames import pick
+from marketlens.llm.frames import pick, store_numbered
 from marketlens.session import save_table
 
 GOLDEN = (math.sqrt(5) - 1) / 2
@@ -47,13 +47,13 @@ def total_before(df: DataFrame, bucket: Column, order: Sequence[str], value: Col
             .withColumn(total, F.col("_start") + F.col("_inside")).drop("_bucket", "_value", "_inside", "_start"))
 
 
-def document_sizes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """Words per document, with a non-null ``key`` for its source and a shuffled ``place``."""
-    return (pick(docs, doc_id, source, text).toDF("doc_id", "source", "text")
-            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
+def document_sizes(numbered: DataFrame, text: str, doc_id: str, source: str) -> DataFrame:
+    """Words per document of a table with row numbers ``_row``, with a non-null ``key`` for its source and a shuffled ``place``."""
+    return (pick(numbered, "_row", doc_id, source, text).toDF("row", "doc_id", "source", "text")
+            .select("row", "doc_id", "source",
                     F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
                     F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                    F.xxhash64(F.lit("mix"), "doc_id").alias("place")))
+                    F.xxhash64(F.lit("mix"), "doc_id", F.when(F.col("doc_id").isNull(), F.col("row"))).alias("place")))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: int) -> DataFrame:
@@ -137,24 +137,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     without a source form one of their own; empty ones are never taken.
     Reruns agree: order and schedule depend on the ids and sizes alone.
     """
-    sizes = save_table(document_sizes(docs, text, doc_id, source), "mixing")
+    numbered = pick(docs, doc_id, source, text).toDF("doc_id", "source", "text").withColumn("_row", F.monotonically_increasing_id())
+    sizes = save_table(document_sizes(numbered, "text", "doc_id", "source"), "mixing")
     sources = save_table(source_targets(sizes, weights, share, max_repeats), "mixing")
-    schedule = source_schedule(sources, block_words)
-    taken = (mix_pieces(sizes, sources, schedule, max_repeats)
+    taken = (mix_pieces(sizes, sources, source_schedule(sources, block_words), max_repeats)
              .groupBy("row").agg(F.sum("words").alias("taken")))
     return (sizes.join(taken, "row", "left").join(sources.drop("source"), "key")
             .select("doc_id", "source", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
-def repeat_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-                     max_repeats: int = 2, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, rounded to whole documents."""
-    mixed = mix_sources(docs, weights, share, max_repeats, text=text, doc_id=doc_id, source=source)
-    copies = (mixed.where("taken > 0").groupBy("doc_id")
-              .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("copies")).where("copies > 0"))
-    numbered = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
-    key = f"_{docs.columns.index(doc_id)}"
-    return (numbered.join(copies.withColumnRenamed("doc_id", key), key)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*numbered.columns).toDF(*docs.columns))
+def repeat_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
+                     block_words: int = 2048, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+    """The mixed corpus: every document as often as the mix takes it, rounded to whole documents.
+
+    Rows without an id, or with one that repeats, are documents like any other.
+    """
+    stored = store_numbered(docs, "mixing")
+    sizes = save_table(document_sizes(stored, *(f"_{docs.columns.index(name)}" for name in (text, doc_id, source))), "mixing")
+    sources = save_table(source_targets(sizes, weights, share, max_repeats), "mixing")
+    taken = (mix_pieces(sizes, sources, source_schedule(sources, block_words), max_repeats)
+             .groupBy("row").agg(F.sum("words").alias("taken")))
+    copies = (taken.join(sizes.select("row", "size"), "row")
+              .select(F.col("row").alias("_row"), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("copies"))
+              .where("copies > 0"))
+    return (stored.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .drop("_row", "copies", "copy").toDF(*docs.columns))
