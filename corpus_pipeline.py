@@ -39,13 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, so an id may repeat."""
-    return mixing.repeat_documents(pick(docs, *COLUMNS))
+    """Each document as often as the mix of sources takes it, so an id may repeat; ``slot`` is its place in the mix."""
+    return mixing.repeat_documents(pick(docs, *COLUMNS), slot="slot")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id`` and token ``ids`` of every document in the mix."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(vocabulary_path()))
+    """``doc_id``, ``slot`` and token ``ids`` of every document in the mix."""
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(vocabulary_path()), also=("slot",))
 
 
 STAGES = [

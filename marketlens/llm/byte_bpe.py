@@ -23,6 +23,7 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from marketlens.llm.frames import pick
 from marketlens.session import save_table
@@ -229,13 +230,13 @@ def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
-           text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id`` and the token ``ids`` of its whole text, without special tokens.
+           text: str = "text", doc_id: str = "doc_id", also: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns named in ``also`` and the token ``ids`` of its whole text, without special tokens.
 
     ``frequent`` bounds the dictionary that is sent to the tasks.  Null and
     empty texts have no ids.  Each row is encoded by itself.
     """
-    rows = pick(docs, doc_id, text).toDF("doc_id", "text")
+    rows = pick(docs, doc_id, *also, text).toDF("doc_id", *also, "text")
     known = frequent_words(rows, ranks, frequent)
     merges = Merges(ranks)  # made once and sent to the tasks
 
@@ -244,10 +245,9 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
         for batch in batches:
             for start in range(0, len(batch), 300):
                 part = batch.iloc[start:start + 300]
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": encoder.encode(part["text"])})
+                yield part.drop(columns="text").assign(ids=encoder.encode(part["text"]))
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(read, f"doc_id {kind}, ids array<int>")
+    return rows.mapInPandas(read, StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decoder(ranks: Mapping[bytes, int]):

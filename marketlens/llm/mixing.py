@@ -106,7 +106,7 @@ def source_schedule(sources: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix_pieces(sizes: DataFrame, sources: DataFrame, schedule: DataFrame, max_repeats: int) -> DataFrame:
-    """What fills each slot: ``slot``, ``row`` of the document and how many of its ``words``.
+    """What fills each slot: ``slot``, ``row`` of the document, its ``lap`` (0 on first use) and how many of its ``words``.
 
     A source's blocks are as long as its target over its number of slots, so
     that together they make up the target; the last one may be shorter.
@@ -123,16 +123,18 @@ def mix_pieces(sizes: DataFrame, sources: DataFrame, schedule: DataFrame, max_re
               .withColumn("turn", F.explode(F.sequence(F.expr("`from` div block"), F.expr("(`to` - 1) div block"))))
               .withColumn("words", F.least("to", (F.col("turn") + 1) * F.col("block"))
                           - F.greatest("from", F.col("turn") * F.col("block"))))
-    return pieces.select("key", "turn", "row", "words").join(schedule, ["key", "turn"]).select("slot", "row", "words")
+    return pieces.select("key", "turn", "row", "lap", "words").join(schedule, ["key", "turn"]).select("slot", "row", "lap", "words")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
                 block_words: int = 2048, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
-    """How many words of each document the mix takes.
+    """How many words of each document the mix takes, and in which slots.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` (words; a
-    null text has none), ``source_size``, ``target`` (words of its source) and
-    ``taken``, which counts repeats and is at most ``max_repeats * size``.
+    null text has none), ``source_size``, ``target`` (words of its source),
+    ``taken``, which counts repeats and is at most ``max_repeats * size``, and
+    ``slots``: each ``slot`` of the mix that holds ``words`` of it, in order.
+    Slot -1 opens the mix with a block of every source.
     The words taken of a source add up to its target, rounded down.  Documents
     without a source form one of their own; empty ones are never taken.
     Reruns agree: order and schedule depend on the ids and sizes alone.
@@ -141,25 +143,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sizes = save_table(document_sizes(numbered, "text", "doc_id", "source"), "mixing")
     sources = save_table(source_targets(sizes, weights, share, max_repeats), "mixing")
     taken = (mix_pieces(sizes, sources, source_schedule(sources, block_words), max_repeats)
-             .groupBy("row").agg(F.sum("words").alias("taken")))
+             .groupBy("row").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("slot", "words"))).alias("slots")))
     return (sizes.join(taken, "row", "left").join(sources.drop("source"), "key")
             .select("doc_id", "source", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                    F.coalesce("slots", F.array()).alias("slots")))
 
 
 def repeat_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2,
-                     block_words: int = 2048, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+                     block_words: int = 2048, text: str = "text", doc_id: str = "doc_id", source: str = "source",
+                     slot: str | None = None) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, rounded to whole documents.
 
-    Rows without an id, or with one that repeats, are documents like any other.
+    ``slot`` names a column to add, with the slot in which each copy begins;
+    sorted by it, the documents alternate between sources as scheduled.  Rows
+    without an id, or with one that repeats, are documents like any other.
     """
     stored = store_numbered(docs, "mixing")
     sizes = save_table(document_sizes(stored, *(f"_{docs.columns.index(name)}" for name in (text, doc_id, source))), "mixing")
     sources = save_table(source_targets(sizes, weights, share, max_repeats), "mixing")
-    taken = (mix_pieces(sizes, sources, source_schedule(sources, block_words), max_repeats)
-             .groupBy("row").agg(F.sum("words").alias("taken")))
-    copies = (taken.join(sizes.select("row", "size"), "row")
-              .select(F.col("row").alias("_row"), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("copies"))
-              .where("copies > 0"))
-    return (stored.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("_row", "copies", "copy").toDF(*docs.columns))
+    # Only the last lap of a source may end within a document; that copy counts from half of its words on.
+    copies = (mix_pieces(sizes, sources, source_schedule(sources, block_words), max_repeats)
+              .groupBy("row", "lap").agg(F.min("slot").alias("_slot"), F.sum("words").alias("words"))
+              .join(sizes.select("row", "size"), "row").where(2 * F.col("words") >= F.col("size"))
+              .select(F.col("row").alias("_row"), "_slot"))
+    mixed = stored.join(copies, "_row").drop("_row")
+    return mixed.drop("_slot").toDF(*docs.columns) if slot is None else mixed.toDF(*docs.columns, slot)

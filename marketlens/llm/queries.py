@@ -109,5 +109,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document a mix of the sources by weight takes."""
+    """How many words of every document a mix of the sources by weight takes, and in which slots."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, max_repeats=2)

@@ -84,6 +84,21 @@ def test_mix(spark):
     assert {r.taken for r in mix_sources(docs.where("doc_id in (0, 1, 2)")).collect()} == {0}
 
 
+def test_sources_alternate_in_the_mix(spark):
+    rng = random.Random(13)
+    docs = documents(spark, [prose(rng, 40) for _ in range(600)], lambda i: f"s{i % 2}")
+    copies = repeat_documents(docs, weights=(3, 1), share=0.8, block_words=80, slot="slot").orderBy("slot").collect()
+    for start in range(0, len(copies) - 100, 50):
+        assert 65 <= sum(r.source == "s0" for r in copies[start:start + 100]) <= 85
+    rows = mix_sources(docs, weights=(3, 1), share=0.8, block_words=80).collect()
+    assert all(sum(p.words for p in r.slots) == r.taken for r in rows)
+    sources = {}
+    for r in rows:
+        for p in r.slots:
+            sources.setdefault(p.slot, set()).add(r.source)
+    assert all(len(found) == 1 for slot, found in sources.items() if slot >= 0)
+
+
 def test_licenses(spark):
     rng = random.Random(7)
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
