@@ -1,5 +1,6 @@
 """The stages that prepare a corpus, on documents made up for the tests."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -15,3 +16,10 @@ def test_documents_without_an_id_stay(spark):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix):
         docs = stage(spark, docs, "")
         assert {r.text for r in docs.collect()} == set(texts)
+
+
+def test_tokens_are_decoded(spark):
+    texts = [None, "", "Grüße, 漢字 🙂", prose(random.Random(14), 50)]
+    docs = documents(spark, texts).withColumn("slot", F.col("doc_id") + 5)
+    got = {(r.doc_id, r.slot, r.decoded_sha256) for r in corpus_pipeline.tokenise(spark, docs, "").collect()}
+    assert got == {(i, i + 5, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in enumerate(texts)}
