@@ -13,18 +13,21 @@ from __future__ import annotations
 import math
 import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.llm.frames import pick
+from marketlens.session import save_table
 
 PAGE_COLUMNS = ("text", "lang", "source", "n_chars")
 _WORD_BUCKETS, _LANGS, _SOURCES = 512, 16, 64
 _REMEMBERED = 1_000_000
+Views = Sequence[np.ndarray]  # the text view and the page view, a row per document
 
 
 class _Buckets(dict):
@@ -112,52 +115,102 @@ def views_of(pages: pd.DataFrame, buckets: _Buckets | None = None) -> tuple[np.n
     return (np.array(text).reshape(len(pages), _WORD_BUCKETS + 259), np.array(page).reshape(len(pages), _LANGS + _SOURCES + 4))
 
 
-def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4, per_round: int = 200,
-             sure: float = 0.95) -> CoTrained:
-    """Co-train on samples with the columns ``PAGE_COLUMNS``, ``labelled`` also with ``label`` 0 or 1.
+def fit_views(y: np.ndarray, known: Views, pool: Views, given: Sequence[np.ndarray]) -> CoTrained:
+    """Fit both views on documents with the labels ``y`` and on those of ``pool`` that each was ``given`` a label (else -1).
 
-    Each round, each view passes on at most ``per_round`` pseudo-labels per
-    class, most certain first and only if its probability is at least
-    ``sure``.  Every fourth labelled document is kept aside for calibration.
-    With fewer than eight documents of a label, every score is the share of ones.
+    Every fourth labelled document is kept aside for calibration.  With fewer
+    than eight documents of a label, every score is the share of ones.
     """
-    y = labelled["label"].to_numpy(float)
     if min((y == 0).sum(), (y == 1).sum()) < 8:
         return CoTrained(None, None, float(y.mean()) if len(y) else 0.5)
     aside = np.zeros(len(y), dtype=bool)
     for value in (0, 1):
         aside[np.flatnonzero(y == value)[::4]] = True
-    known, pool = views_of(labelled), views_of(unlabelled)
+    text, page = (fit_linear(np.concatenate([k[~aside], p[g >= 0]]), np.concatenate([y[~aside], g[g >= 0]]))
+                  for k, p, g in zip(known, pool, given))
+    logits = np.stack([text.logit(known[0][aside]), page.logit(known[1][aside])], axis=1)
+    return CoTrained((text, page), fit_linear(logits, y[aside], ridge=1e-3))
+
+
+def co_train(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4, per_round: int = 200,
+             sure: float = 0.95) -> CoTrained:
+    """Co-train in memory on the columns ``PAGE_COLUMNS``, ``labelled`` also with ``label`` 0 or 1.
+
+    Each round, each view passes on at most ``per_round`` pseudo-labels per
+    class, most certain first and only if its probability is at least ``sure``.
+    """
+    y, known, pool = labelled["label"].to_numpy(float), views_of(labelled), views_of(unlabelled)
     given = [np.full(len(unlabelled), -1.0) for _ in known]  # pseudo-labels that each view has been taught
-    models: list[Linear] = []
-    for turn in range(rounds + 1):
-        models = [fit_linear(np.concatenate([k[~aside], p[g >= 0]]), np.concatenate([y[~aside], g[g >= 0]]))
-                  for k, p, g in zip(known, pool, given)]
-        if turn == rounds or not len(unlabelled):
-            break
-        for model, view, learner in zip(models, pool, reversed(given)):
-            chance = 1 / (1 + np.exp(-np.clip(model.logit(view), -50, 50)))
-            for value, certain in ((1.0, chance), (0.0, 1 - chance)):
-                fresh = np.flatnonzero((learner < 0) & (certain >= sure))
+    model = fit_views(y, known, pool, given)
+    for _ in range(rounds if model.views and len(unlabelled) else 0):
+        for view, rows, learner in zip(model.views, pool, reversed(given)):
+            logit = view.logit(rows)
+            for value, certain in ((1.0, logit), (0.0, -logit)):
+                fresh = np.flatnonzero((learner < 0) & (certain >= math.log(sure / (1 - sure))))
                 learner[fresh[np.argsort(-certain[fresh], kind="stable")[:per_round]]] = value
-    logits = np.stack([m.logit(k[aside]) for m, k in zip(models, known)], axis=1)
-    return CoTrained((models[0], models[1]), fit_linear(logits, y[aside], ridge=1e-3))
+        model = fit_views(y, known, pool, given)
+    return model
 
 
-def fit_on(sample: DataFrame) -> CoTrained:
-    """Co-train on a bounded sample with ``doc_id``, ``PAGE_COLUMNS`` and ``label`` (null: unlabelled).
+def _with_views(rows: DataFrame) -> DataFrame:
+    """Both views of each row in place of ``PAGE_COLUMNS``."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        buckets = _Buckets()
+        for batch in batches:
+            text, page = views_of(batch, buckets)
+            yield batch[["doc_id", "label", "text_label", "page_label"]].assign(text_view=list(text), page_view=list(page))
 
-    One task does it, not Spark's driver.  Without any row, every score is 0.5.
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInPandas(read, f"doc_id {kind}, label double, text_label double, page_label double, "
+                                  "text_view array<double>, page_view array<double>")
+
+
+def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fit both views on all rows of the task."""
+    parts = list(batches)
+    if parts:
+        rows = pd.concat(parts).sort_values(["doc_id", "label"], kind="stable")
+        is_known = rows["label"].notna().to_numpy()
+        views = [np.stack(rows[name].to_list()) for name in ("text_view", "page_view")]
+        given = [rows[name].to_numpy(float)[~is_known] for name in ("text_label", "page_label")]
+        model = fit_views(rows["label"].to_numpy(float)[is_known], [v[is_known] for v in views], [v[~is_known] for v in views], given)
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+
+def fit_on(sample: DataFrame, docs: DataFrame | None = None, labels: DataFrame | None = None, rounds: int = 4,
+           per_round: int = 200, sure: float = 0.95) -> CoTrained:
+    """Co-train on a bounded sample with ``doc_id``, ``PAGE_COLUMNS`` and ``label``, and on all unlabelled documents.
+
+    Those are the rows of ``docs`` (by default, of ``sample``) whose id isn't
+    in ``labels`` (by default, those of ``sample`` with a label).  Every round
+    scores all of them where they are; only the most certain ones, chosen as in
+    :func:`co_train`, go to the one task that fits.  Without any labelled row,
+    every score is 0.5.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if parts:
-            rows = pd.concat(parts).sort_values(["doc_id", "label", "text"])
-            known = rows["label"].notna()
-            yield pd.DataFrame({"model": [pickle.dumps(co_train(rows[known], rows[~known]))]})
-
-    fitted = sample.repartition(1).mapInPandas(run, "model binary").collect()
-    return pickle.loads(fitted[0].model) if fitted else CoTrained(None, None)
+    spark, none = sample.sparkSession, F.lit(-1.0)
+    docs = pick(sample if docs is None else docs, "doc_id", *PAGE_COLUMNS).where("doc_id is not null")
+    labelled = pick(sample, "doc_id", *PAGE_COLUMNS, "label").where("label is not null").withColumn("label", F.col("label").cast("double"))
+    known = save_table(_with_views(labelled.withColumns({"text_label": none, "page_label": none})), "quality")
+    labels = known.select("doc_id") if labels is None else pick(labels, "doc_id")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    given: tuple[dict, dict] = ({}, {})  # pseudo-labels that each view has been taught, by id
+    for turn in range(rounds + 1):
+        rows = known
+        if taught := [(i, given[0].get(i, -1.0), given[1].get(i, -1.0)) for i in sorted(given[0].keys() | given[1].keys())]:
+            chosen = F.broadcast(spark.createDataFrame(taught, f"doc_id {kind}, text_label double, page_label double"))
+            rows = known.unionByName(_with_views(docs.join(chosen, "doc_id").withColumn("label", F.lit(None).cast("double"))))
+        fitted = rows.repartition(1).mapInPandas(_fit, "model binary").collect()
+        model = pickle.loads(fitted[0].model) if fitted else CoTrained(None, None)
+        if turn == rounds or model.views is None:
+            return model
+        scored = save_table(score_quality(docs, model).select("doc_id", "text_logit", "page_logit")
+                            .join(labels, "doc_id", "left_anti"), "quality")
+        for logit, learner in zip(("text_logit", "page_logit"), reversed(given)):
+            before = set(learner)
+            for value, certain in ((1.0, F.col(logit)), (0.0, -F.col(logit))):
+                best = (scored.where(certain >= math.log(sure / (1 - sure))).orderBy(certain.desc(), "doc_id")
+                        .select("doc_id").limit(per_round + len(before)).collect())
+                learner.update([(r.doc_id, value) for r in best if r.doc_id not in before][:per_round])
 
 
 def score_quality(docs: DataFrame, model: CoTrained, keep_from: float = 0.5, doc_id: str = "doc_id") -> DataFrame:

@@ -15,7 +15,7 @@ from marketlens.llm import (byte_bpe, exact_dedup, license_scan, line_dedup, mix
                             vector_search)
 from marketlens.llm.frames import read_table
 from marketlens.llm.license_templates import PHRASES
-from marketlens.llm.samples import labelled_documents, unlabelled_documents
+from marketlens.llm.samples import labelled_documents
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,8 +63,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to keep."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     known = labelled_documents(docs, labels, "quality", quality.PAGE_COLUMNS, per_class=2000)
-    others = unlabelled_documents(docs, labels, quality.PAGE_COLUMNS)
-    return quality.score_quality(docs, quality.fit_on(known.unionByName(others, allowMissingColumns=True)))
+    return quality.score_quality(docs, quality.fit_on(known, docs, labels))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

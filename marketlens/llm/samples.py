@@ -23,12 +23,3 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, columns:
                                             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for value in (0, 1)])
     rows = pick(docs, "doc_id", *columns).where(F.length(F.coalesce("text", F.lit(""))) <= longest)
     return rows.join(F.broadcast(chosen), "doc_id")
-
-
-def unlabelled_documents(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = ("text",),
-                         most: int = 4000, longest: int = 50_000) -> DataFrame:
-    """At most ``most`` documents that have no label, chosen by a hash of ``doc_id`` over all of them."""
-    ids = (pick(docs, "doc_id").join(pick(labels, "doc_id"), "doc_id", "left_anti").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = pick(docs, "doc_id", *columns).where(F.length(F.coalesce("text", F.lit(""))) <= longest)
-    return rows.join(F.broadcast(ids), "doc_id")

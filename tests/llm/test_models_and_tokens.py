@@ -119,3 +119,16 @@ def test_quality_on_held_out_pages(spark):
     assert fitted.views is not None
     assert quality.fit_on(spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long, label int")).constant == 0.5
     assert quality.co_train(pages[:3], pages[:0]).score(*quality.views_of(pages[:2]))[0].tolist() == [2 / 3, 2 / 3]
+
+
+def test_quality_learns_from_all_unlabelled_pages(spark):
+    rng = random.Random(15)
+    # Made up for the test: only a few pages, which stand last by hash, hold the word that the page view can teach.
+    rare = {r.id for r in spark.range(80, 6100).orderBy(F.xxhash64("id").desc()).limit(100).collect()}
+    pages = pd.DataFrame([{"doc_id": i, "text": ("zebra " if i % 2 else "#### ") * 8 if i in rare else prose(rng, 8) + (" fine" if i % 2 else " ####"),
+                           "lang": "en", "source": f"s{i % 2}" if i < 80 or i in rare else "other", "n_chars": 60,
+                           "label": float(i % 2)} for i in range(6100)])
+    known = spark.createDataFrame(pages[:80])
+    model = quality.fit_on(known, spark.createDataFrame(pages.drop(columns="label")), known)
+    zebra = quality.views_of(pages[pages["doc_id"].isin(rare) & (pages["label"] == 1)][:1])[0]
+    assert model.views[0].logit(zebra)[0] > quality.fit_on(known).views[0].logit(zebra)[0] + 1
