@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (byte_bpe, exact_dedup, license_scan, line_dedup, mixing, pii, quality, simhash, toxicity,
-                            vector_search)
+from marketlens.llm import (byte_bpe, divergence, exact_dedup, license_scan, line_dedup, mixing, passages, pii, quality,
+                            simhash, toxicity, vector_search)
 from marketlens.llm.frames import read_table
 from marketlens.llm.license_templates import PHRASES
 from marketlens.llm.samples import labelled_documents
@@ -110,3 +110,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes, and in which slots."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, max_repeats=2)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of every source differs from the other sources and from all of its language."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats a passage from further up in the corpus, and the digest of the rest."""
+    found = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
