@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "marketlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -73,9 +75,15 @@ def save_table(df: DataFrame, job: str) -> DataFrame:
 
     Cuts lineage like ``checkpoint()`` does, but computes the frame only
     once, keeps columns prunable and gives the planner the measured size.
-    A lost executor costs nothing: the files are on shared storage.
+    A lost executor costs nothing: the files are on shared storage.  The shuffle
+    files of the write are removed from the executors as soon as it ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
