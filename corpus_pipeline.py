@@ -45,9 +45,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``slot`` and token ``ids`` of every document in the mix, and the digest of the text decoded from them."""
-    ranks = byte_bpe.read_ranks(vocabulary_path())
-    return (byte_bpe.encode(docs, ranks, also=("slot",))
-            .withColumn("decoded_sha256", F.sha2(byte_bpe.decoder(ranks)("ids"), 256)))
+    vocabulary = byte_bpe.read_ranks(vocabulary_path())
+    return (byte_bpe.encode(docs, vocabulary, also=("slot",))
+            .withColumn("decoded_sha256", F.sha2(vocabulary.decode("ids"), 256)))
 
 
 STAGES = [

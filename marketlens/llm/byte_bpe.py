@@ -15,6 +15,7 @@ import heapq
 import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -26,19 +27,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from marketlens.llm.frames import pick
-from marketlens.session import save_table
+from marketlens.session import save_table, settings
 
 # How text is split into words before merging; white space and letters are those of Unicode.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_SLOTS = 1 << 16
+_SLOTS = 1 << 13
 _REMEMBERED = 1 << 17
 _NEVER = 1 << 60
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The pieces of a vocabulary file (base64 and rank on each line) with their ranks, which are the ids."""
+class Vocabulary(dict):
+    """The pieces of a vocabulary with their ranks, which are the ids; its merges and decoder are made once."""
+
+    @cached_property
+    def merges(self) -> Merges:
+        return Merges(dict(self))
+
+    @cached_property
+    def decode(self):
+        """A column function that turns an array of ids back into bytes; null for null, empty for no ids."""
+        pieces = np.full(max(self.values()) + 1, None, dtype=object)
+        for piece, rank in self.items():
+            pieces[rank] = piece
+
+        @F.pandas_udf("binary")
+        def decode(ids: pd.Series) -> pd.Series:
+            return pd.Series([None if row is None else b"".join(pieces[row.astype(np.int64)].tolist()) for row in ids], dtype=object)
+
+        return decode
+
+
+@lru_cache(maxsize=4)
+def read_ranks(path: str) -> Vocabulary:
+    """The vocabulary in a file with the base64 of a piece and its rank on each line; a file is read once."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        return Vocabulary({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)})
 
 
 def rank_map(ranks: Mapping[bytes, int]) -> Column:
@@ -106,7 +129,9 @@ def frequent_words(texts: DataFrame, ranks: Mapping[bytes, int], most: int) -> d
     if lowest is None:
         return {}
     chosen = words.where(F.col("step") >= lowest).repartition(4 * texts.sparkSession.sparkContext.defaultParallelism)
-    encoded = chosen.select("word", word_ids(F.encode("word", "UTF-8"), rank_map(ranks)).alias("ids")).toPandas()
+    # Spark keeps the texts of past plans, and the literal would fill them.
+    with settings(texts.sparkSession, {"spark.sql.maxPlanStringLength": "10000"}):
+        encoded = chosen.select("word", word_ids(F.encode("word", "UTF-8"), rank_map(ranks)).alias("ids")).toPandas()
     return {word: list(map(int, ids)) for word, ids in zip(encoded["word"], encoded["ids"])}
 
 
@@ -229,7 +254,7 @@ def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     return tuple(ranks[p] for p in pieces if p is not None)
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
+def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = 1 << 16,
            text: str = "text", doc_id: str = "doc_id", also: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the columns named in ``also`` and the token ``ids`` of its whole text, without special tokens.
 
@@ -237,8 +262,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
     empty texts have no ids.  Each row is encoded by itself.
     """
     rows = pick(docs, doc_id, *also, text).toDF("doc_id", *also, "text")
-    known = frequent_words(rows, ranks, frequent)
-    merges = Merges(ranks)  # made once and sent to the tasks
+    known, merges = frequent_words(rows, vocabulary, frequent), vocabulary.merges
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(merges, known)
@@ -248,16 +272,3 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], frequent: int = 1 << 16,
                 yield part.drop(columns="text").assign(ids=encoder.encode(part["text"]))
 
     return rows.mapInPandas(read, StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))]))
-
-
-def decoder(ranks: Mapping[bytes, int]):
-    """A column function that turns an array of ids back into bytes; null for null, empty for no ids."""
-    pieces = np.full(max(ranks.values()) + 1, None, dtype=object)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else b"".join(pieces[row.astype(np.int64)].tolist()) for row in ids], dtype=object)
-
-    return decode

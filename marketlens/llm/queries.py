@@ -68,11 +68,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
-    ranks = byte_bpe.read_ranks(vocabulary_path())
-    return (byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
+    vocabulary = byte_bpe.read_ranks(vocabulary_path())
+    return (byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2(byte_bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256")))
+                    F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256")))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
