@@ -19,12 +19,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half; empty ones stay, as do those without an id."""
+    """Documents whose toxicity score is below one half; empty ones stay.  Rows that repeat an id are judged each by its text."""
     docs = pick(docs, *COLUMNS)
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    scored = save_table(toxicity.score_toxicity(docs, model).select("doc_id", "score"), "pipeline")
-    toxic = scored.where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*COLUMNS)
+    docs = docs.withColumn("row", F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    scored = save_table(toxicity.score_toxicity(docs, model, doc_id="row").select(F.col("doc_id").alias("row"), "score"), "pipeline")
+    return docs.join(scored.where("score >= 0.5"), "row", "left_anti").select(*COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

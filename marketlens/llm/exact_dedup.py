@@ -1,15 +1,16 @@
 """Exact deduplication of texts by a tree merge of sorted digest runs.
 
 Every input partition turns its texts into a run of digests.  Runs then
-merge in rounds: in each one, ``fan_in`` neighbouring runs become one, which
-keeps per digest the smallest id and the number of rows seen.  A run is
+merge in rounds: in each one, ``fan_in`` neighbouring runs are sorted into one by
+digest and id.  Equal digests are neighbours there; the first one has the smallest id and
+stays, with the number of rows that all of them stand for.  A run is
 itself dealt over many tasks by digest, so no task holds a whole run, and
 rows that repeat inside a run shrink to one before they move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.frames import pick
@@ -42,10 +43,11 @@ def merge_runs(digests: DataFrame, runs: int = 64, fan_in: int = 4) -> DataFrame
               .groupBy("run", *key).agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     while runs > 1:
         runs = -(-runs // fan_in)
+        equal = Window.partitionBy("run", *key).orderBy(F.asc_nulls_last("keep_id"))  # ``fan_in`` rows at most
         merged = (merged.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-                  .repartition("run", *key).sortWithinPartitions("run", *key)
-                  .groupBy("run", *key).agg(F.min("keep_id").alias("keep_id"),
-                                            F.sum("group_size").alias("group_size")))
+                  .withColumn("place", F.row_number().over(equal))
+                  .withColumn("group_size", F.sum("group_size").over(equal.rowsBetween(0, Window.unboundedFollowing)))
+                  .where("place = 1").drop("place"))
     return merged.drop("run")
 
 

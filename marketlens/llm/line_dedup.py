@@ -18,25 +18,27 @@ from marketlens.llm.frames import pick
 from marketlens.session import save_table
 
 _LINE = ["hash", "check"]
+# A document: rows that repeat an id are told apart by their texts.
+_DOCUMENT = ["doc_id", "text_hash"]
 
 
 def document_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", site: str = "source") -> DataFrame:
-    """One row per line that isn't blank: ``doc_id``, ``site``, ``line`` number from 0 and two hashes of the trimmed line."""
+    """One row per line that isn't blank: its document, ``site``, ``line`` number from 0 and two hashes of the trimmed line."""
     trimmed = F.trim(F.regexp_replace("content", r"[\x09-\x0D]", " "))
     return (pick(docs, doc_id, site, text).toDF("doc_id", "site", "text").where("doc_id is not null")
-            .select("doc_id", F.coalesce(F.col("site").cast("string"), F.lit("")).alias("site"),
+            .select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.col("site").cast("string"), F.lit("")).alias("site"),
                     F.posexplode(F.split("text", "\n")).alias("line", "content"))
             .withColumn("content", trimmed).where("content != ''")
-            .select("doc_id", "site", "line", F.xxhash64("content").alias("hash"), F.hash("content").alias("check")))
+            .select(*_DOCUMENT, "site", "line", F.xxhash64("content").alias("hash"), F.hash("content").alias("check")))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log_buckets: int = 12) -> DataFrame:
-    """The lines on at least ``min_sites`` distinct sites, with the place (``doc_id``, ``line``) of the first one.
+    """The lines on at least ``min_sites`` distinct sites, with the place (document and ``line``) of the first one.
 
     ``lines`` is a stored table of :func:`document_lines`.  A line can't be on
     more sites than it has occurrences, so rare lines need no sketch.
     """
-    often = save_table(lines.groupBy(*_LINE).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+    often = save_table(lines.groupBy(*_LINE).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*_DOCUMENT, "line")).alias("first"))
                        .where(F.col("n") >= min_sites).drop("n"), "line_dedup")
     found = lines.select("site", *_LINE).join(often, _LINE)
     error = 3 * 1.04 / 2 ** (log_buckets / 2)
@@ -70,15 +72,16 @@ def dedup_lines(docs: DataFrame, min_sites: int = 3, text: str = "text", doc_id:
     where it occurs first, by document id and line number.  Lines are compared
     without surrounding white space; blank ones always stay.  Every document
     stays, if need be with an empty text; a null text stays null.  Documents
-    without a site share one.  Rows without an id stay as they are, and rows
-    that repeat an id lose the same line numbers.
+    without a site share one.  Rows without an id stay as they are.  Rows that
+    repeat an id and its text are one document, and each keeps what it keeps.
     """
     lines = save_table(document_lines(docs, text, doc_id, site), "line_dedup")
     wide = save_table(widespread_lines(lines, min_sites), "line_dedup")
-    here = F.struct("doc_id", "line")
-    gone = (lines.select("doc_id", "line", *_LINE).join(wide.select("first", *_LINE), _LINE).where(here != F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("gone")))
-    return (pick(docs, doc_id, text, *also).toDF("doc_id", "text", *also).join(gone, "doc_id", "left")
+    here = F.struct(*_DOCUMENT, "line")
+    gone = (lines.select(*_DOCUMENT, "line", *_LINE).join(wide.select("first", *_LINE), _LINE).where(here != F.col("first"))
+            .groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("gone")))
+    return (pick(docs, doc_id, text, *also).toDF("doc_id", "text", *also).withColumn("text_hash", F.xxhash64("text"))
+            .join(gone, _DOCUMENT, "left")
             .select("doc_id", *also, F.when(F.col("gone").isNull(), F.col("text"))
                     .otherwise(without_lines(F.col("text"), F.col("gone"))).alias("text"),
                     F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))

@@ -11,13 +11,16 @@ over many; each bucket is sorted by a multikey quicksort and neighbours are comp
 
 * Suffixes with both tokens equal to an earlier one are repeats.
 * Suffixes that share only the first token with a neighbour, or may share it with
-  one beyond the edge of their bucket, are undecided: there a repeated passage begins or ends.
-  They are sorted again by a suffix for every byte.
+  one beyond the edge of their bucket, are undecided: there a repeated passage begins or ends,
+  or a common phrase stands in different surroundings.  They are halved and sorted again, by twice as
+  much text next to the anchor, which leaves out most of the common phrases.
+* What is still undecided is sorted by a suffix for every byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +41,8 @@ _PLACE = np.uint64((1 << 24) - 1)
 _BUCKET = 500_000
 _SAMPLE = 5_000
 _SUFFIX = "first long, second long, doc_id long, text_hash long, start long, n long"
+# Rows that a task hands on at once.
+_ROWS = 200_000
 _PLACE_COLUMNS = ["doc_id", "text_hash", "start"]
 _ORDER = ["first", "second", *_PLACE_COLUMNS]
 
@@ -57,17 +62,35 @@ def anchors(data: bytes, length: int) -> np.ndarray:
     return (least[_MARGIN:len(data) - length + 1 + _MARGIN] & _PLACE).astype(np.int64)
 
 
+def _tokens(pieces: Iterator[bytes]) -> np.ndarray:
+    return np.array(list(map(xxhash.xxh3_64_intdigest, pieces)), dtype=np.uint64).view(np.int64)
+
+
 def anchored_suffixes(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The suffixes of one text: both tokens, the first string that the anchor stands for, and the number of strings."""
+    """The suffixes of one text: both tokens, the first string that the anchor stands for, the number of strings, and
+    how far behind the first string's start the anchor lies."""
     for start in range(0, len(data) - length + 1, _BLOCK - length + 1):
         block = data[start:start + _BLOCK]
         anchor = anchors(block, length)
         new = np.flatnonzero(np.diff(anchor)) + 1
         low, end = np.r_[0, new], np.r_[new, len(anchor)]
         at = anchor[low]
-        near = [xxhash.xxh3_64_intdigest(block[a - _MARGIN:a + _GRAM + _MARGIN]) for a in at.tolist()]
-        whole = [xxhash.xxh3_64_intdigest(block[a:b]) for a, b in zip(low.tolist(), (end + length - 1).tolist())]
-        yield np.array(near, dtype=np.uint64).view(np.int64), np.array(whole, dtype=np.uint64).view(np.int64), low + start, end - low
+        near = _tokens(block[a - _MARGIN:a + _GRAM + _MARGIN] for a in at.tolist())
+        whole = _tokens(block[a:b] for a, b in zip(low.tolist(), (end + length - 1).tolist()))
+        yield near, whole, low + start, end - low, at - low
+
+
+def halves(data: bytes, n: int, lead: int, length: int) -> Iterator[tuple[bytes, int, bytes]]:
+    """Part the ``n`` strings of an anchor, ``lead`` bytes into ``data``, by whether it lies in their second or first half.
+
+    Yields the text around the anchor that all strings of a half hold, whatever their number; where the half starts; and its text.
+    """
+    middle = length // 2 - _GRAM // 2
+    early = min(n, max(0, lead - middle + 1))  # strings whose anchor lies behind their middle
+    if early:
+        yield data[lead - middle:lead + _GRAM + _MARGIN], 0, data[:early + length - 1]
+    if early < n:
+        yield data[lead - _MARGIN:lead - middle + 1 + length], early, data[early:n + length - 1]
 
 
 def multikey_quicksort(tokens: Sequence[np.ndarray]) -> np.ndarray:
@@ -114,7 +137,7 @@ def _repeats(bucket: pd.DataFrame) -> np.ndarray:
 
 
 def compare_anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The suffixes of a bucket that repeat an earlier one, and those left undecided."""
+    """The suffixes of a bucket that repeat an earlier one, and those left undecided; only these keep their ``detail``."""
     bucket = _sorted_bucket(batches)
     if bucket is None:
         return
@@ -122,7 +145,8 @@ def compare_anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     several = np.zeros(len(bucket), dtype=bool)
     several[near[same != near]] = True  # the first token goes on with different second ones
     open_ended = (near == 0) | (near == near[-1])  # the next bucket may go on with it
-    yield bucket.assign(repeated=repeated)[repeated | several[near] | open_ended][[*_PLACE_COLUMNS, "n", "repeated"]]
+    found = bucket.assign(repeated=repeated)[repeated | several[near] | open_ended]
+    yield found.assign(detail=found["detail"].where(~found["repeated"], None))[[*_PLACE_COLUMNS, "n", "detail", "repeated"]]
 
 
 def compare_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,45 +159,86 @@ def compare_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield bucket.iloc[-1:].assign(edge="last")
 
 
-def _deal(suffixes: DataFrame, splitters: np.ndarray) -> DataFrame:
-    """Move suffixes to the bucket between two splitters."""
+Rows = Iterator[tuple]
+
+
+def _deal(source: DataFrame, read: Callable[[pd.DataFrame], Rows], splitters: np.ndarray, detail: str = "") -> DataFrame:
+    """The suffixes that ``read`` makes of each batch of rows, moved to the bucket between two splitters."""
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(bucket=np.searchsorted(splitters, _packed(batch), side="right").astype(np.int32))
+        for frame in _frames(batches, read, detail):
+            yield frame.assign(bucket=np.searchsorted(splitters, _packed(frame), side="right").astype(np.int32))
+
+    return (source.mapInPandas(number, f"{_SUFFIX}{detail}, bucket int").repartitionById(len(splitters) + 1, F.col("bucket"))
+            .drop("bucket"))
+
+
+def _frames(batches: Iterator[pd.DataFrame], read: Callable[[pd.DataFrame], Rows], detail: str) -> Iterator[pd.DataFrame]:
+    """Gather the columns that ``read`` yields piece by piece into frames of many rows."""
+    names = [column.split()[0] for column in (_SUFFIX + detail).split(", ")]
 
-    return suffixes.mapInPandas(number, _SUFFIX + ", bucket int").repartitionById(len(splitters) + 1, F.col("bucket")).drop("bucket")
+    def frame() -> pd.DataFrame:
+        columns = [np.concatenate(parts) for parts in zip(*waiting)]
+        return pd.DataFrame(dict(zip(names, columns)))
 
+    waiting, rows = [], 0
+    for batch in batches:
+        for first, second, doc_id, text_hash, *others in read(batch):
+            size = len(first)
+            waiting.append((first, second, np.full(size, doc_id), np.full(size, text_hash), *others))
+            rows += size
+            if rows >= _ROWS:
+                yield frame()
+                waiting, rows = [], 0
+    if waiting:
+        yield frame()
 
-def _splitters(suffixes: DataFrame, share: float) -> np.ndarray:
-    """Suffixes that part a table into buckets of about equal size, from a bounded sample that holds ``share`` of it."""
-    packed = np.sort(_packed(suffixes.toPandas()))
-    buckets = max(1, round(len(packed) / share / _BUCKET))
+
+def _sample(source: DataFrame, read: Callable[[pd.DataFrame], Rows], share: float, detail: str = "") -> np.ndarray:
+    """Splitters that part the suffixes of a table into buckets of about equal size, from those of a bounded sample.
+
+    ``source`` holds the sample, ``share`` of all rows, and one in eight of its suffixes counts.
+    """
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _frames(batches, read, detail):
+            yield frame[(frame["start"] * 0x9E3779B1 + frame["text_hash"]) % 8 == 0][[c.split()[0] for c in _SUFFIX.split(", ")]]
+
+    packed = np.sort(_packed(source.mapInPandas(thin, _SUFFIX).toPandas()))
+    buckets = max(1, round(8 * len(packed) / share / _BUCKET))
     return packed[[len(packed) * i // buckets for i in range(1, buckets)]]
 
 
-def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """The anchored suffixes of all texts."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text_hash, data in zip(batch["doc_id"], batch["text_hash"], batch["data"]):
-                for first, second, start, n in anchored_suffixes(data, length):
-                    yield pd.DataFrame({"first": first, "second": second, "doc_id": doc_id, "text_hash": text_hash, "start": start, "n": n})
+def _read_texts(length: int) -> Callable[[pd.DataFrame], Rows]:
+    """The anchored suffixes of whole texts; their detail is the anchor's distance from the first string's start."""
+    def read(batch: pd.DataFrame) -> Rows:
+        for doc_id, text_hash, data in zip(batch["doc_id"], batch["text_hash"], batch["data"]):
+            for first, second, start, n, lead in anchored_suffixes(data, length):
+                yield first, second, doc_id, text_hash, start, n, lead
 
-    return texts.where(F.octet_length("data") >= length).mapInPandas(read, _SUFFIX)
+    return read
 
 
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """A suffix for each string that an undecided anchor stands for; ``runs`` says which."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text_hash, data, runs in zip(batch["doc_id"], batch["text_hash"], batch["data"], batch["runs"]):
-                start = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in runs])
-                digests = b"".join([xxhash.xxh3_128_digest(data[i:i + length]) for i in start.tolist()])
-                tokens = np.frombuffer(digests, dtype="<i8").reshape(-1, 2)
-                yield pd.DataFrame({"first": tokens[:, 0], "second": tokens[:, 1], "doc_id": doc_id, "text_hash": text_hash,
-                                    "start": start, "n": 1})
+def _read_halves(length: int) -> Callable[[pd.DataFrame], Rows]:
+    """The halves of undecided suffixes; their detail is their text."""
+    def read(batch: pd.DataFrame) -> Rows:
+        for doc_id, text_hash, data, starts, ns, leads in zip(*[batch[c] for c in ("doc_id", "text_hash", "data", "start", "n", "lead")]):
+            found = [(near, text, start + skipped) for start, n, lead in zip(starts.tolist(), ns.tolist(), leads.tolist())
+                     for near, skipped, text in halves(data[start:start + n + length - 1], n, lead, length)]
+            near, texts, start = zip(*found)
+            yield (_tokens(near), _tokens(texts), doc_id, text_hash, np.array(start), np.array([len(t) + 1 - length for t in texts]),
+                   np.array([*texts, None], dtype=object)[:-1])
 
-    return texts.mapInPandas(read, _SUFFIX)
+    return read
+
+
+def _read_strings(length: int) -> Callable[[pd.DataFrame], Rows]:
+    """A suffix for each string of undecided halves."""
+    def read(batch: pd.DataFrame) -> Rows:
+        for doc_id, text_hash, start, n, data in zip(*[batch[c] for c in ("doc_id", "text_hash", "start", "n", "detail")]):
+            digests = b"".join([xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n)])
+            tokens = np.frombuffer(digests, dtype="<i8").reshape(-1, 2)
+            yield tokens[:, 0], tokens[:, 1], doc_id, text_hash, np.arange(start, start + n), np.ones(n, dtype=np.int64)
+
+    return read
 
 
 def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[dict]]:
@@ -189,9 +254,8 @@ def without_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[by
 def _cut(length: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(data, []) if runs is None or not len(runs) else without_spans(
-                data, np.array([r["start"] for r in runs]), np.array([r["start"] + r["n"] - 1 + length for r in runs]))
-                for data, runs in zip(batch["data"], batch["runs"])]
+            found = [(data, []) if start is None else without_spans(data, start, start + n + (length - 1))
+                     for data, start, n in zip(batch["data"], batch["start"], batch["n"])]
             yield pd.DataFrame({"doc_id": batch["own_id"], "n_bytes": batch["data"].map(len), "kept": [k for k, _ in found],
                                 "removed": [r for _, r in found]})
 
@@ -213,25 +277,38 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, text: str = "te
     rows = pick(docs, doc_id, text).toDF("own_id", "data")
     texts = rows.select("own_id", F.coalesce(F.col("own_id").cast("long"), F.lit(-1 << 63)).alias("doc_id"),
                         F.encode(F.coalesce("data", F.lit("")), "UTF-8").alias("data")).withColumn("text_hash", F.xxhash64("data"))
-    place, run = ["doc_id", "text_hash"], F.struct("start", "n")
+    place = ["doc_id", "text_hash"]
+    long_enough = texts.where(F.octet_length("data") >= length).select(*place, "data")
+    found = "doc_id long, text_hash long, start long, n long, detail {}, repeated boolean"
 
     every = max(1, docs.count() // _SAMPLE)
-    sample = _suffixes(texts.where(F.pmod("text_hash", F.lit(every)) == 0), length)
-    thinned = F.pmod(F.xxhash64("text_hash", "start"), F.lit(8)) == 0
-    anchored = save_table(_deal(_suffixes(texts, length), _splitters(sample.where(thinned), 1 / every / 8))
-                          .mapInPandas(compare_anchored, "doc_id long, text_hash long, start long, n long, repeated boolean"), "passages")
-
-    undecided = anchored.where("not repeated").groupBy(*place).agg(F.collect_set(run).alias("runs"))
-    strings = save_table(_strings(texts.join(undecided, place), length), "passages")
-    share = min(1.0, 200_000 / max(1, strings.count()))
-    compared = save_table(_deal(strings, _splitters(strings.sample(share, 7), share))
+    read, detail = _read_texts(length), ", detail long"
+    splitters = _sample(long_enough.where(F.pmod("text_hash", F.lit(every)) == 0), read, 1 / every, detail)
+    anchored = save_table(_deal(long_enough, read, splitters, detail).mapInPandas(compare_anchored, found.format("long")), "passages")
+
+    undecided = _by_text(anchored.where("not repeated").withColumnRenamed("detail", "lead"), "start", "n", "lead")
+    read, detail = _read_halves(length), ", detail binary"
+    runs = long_enough.join(undecided, place)
+    splitters = _sample(runs.where(F.pmod("text_hash", F.lit(every)) == 0), read, 1 / every, detail)
+    halved = save_table(_deal(runs, read, splitters, detail).mapInPandas(compare_anchored, found.format("binary")), "passages")
+
+    read, left = _read_strings(length), halved.where("not repeated")
+    share = min(1.0, 100_000 / max(1, left.count()))
+    compared = save_table(_deal(left, read, _sample(left.sample(share, 7), read, share))
                           .mapInPandas(compare_strings, _SUFFIX + ", edge string"), "passages")
     # A string that begins a bucket is a repeat if an earlier bucket ends with it.
     last = compared.where("edge = 'last'").groupBy("first", "second").agg(F.min(F.struct(*place, "start")).alias("earlier"))
     across = compared.where("edge = 'first'").join(last, ["first", "second"]).where(F.col("earlier") < F.struct(*place, "start"))
 
-    repeated = (anchored.where("repeated").select(*place, "start", "n").unionByName(compared.where("edge = ''").select(*place, "start", "n"))
-                .unionByName(across.select(*place, "start", "n")).groupBy(*place).agg(F.collect_list(run).alias("runs")))
+    repeated = [part.select(*place, "start", "n") for part in (
+        anchored.where("repeated"), halved.where("repeated"), compared.where("edge = ''"), across)]
+    spans = _by_text(reduce(DataFrame.unionByName, repeated), "start", "n")
     kind = rows.schema["own_id"].dataType.simpleString()
-    return texts.join(repeated, place, "left").select("own_id", "data", "runs").mapInPandas(
+    return texts.join(spans, place, "left").select("own_id", "data", "start", "n").mapInPandas(
         _cut(length), f"doc_id {kind}, n_bytes long, kept binary, removed array<struct<start long, end long>>")
+
+
+def _by_text(runs: DataFrame, *columns: str) -> DataFrame:
+    """One row per text, with an array of each column."""
+    gathered = runs.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*columns)).alias("runs"))
+    return gathered.select("doc_id", "text_hash", *[F.col(f"runs.{name}").alias(name) for name in columns])

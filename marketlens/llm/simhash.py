@@ -1,9 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-A fingerprint has 64 bits in two segments.  To find fingerprints that differ
-in at most ``2 * radius`` bits, each one enumerates the Hamming balls around
-its segments and enters itself under every member in one table.  Two
-fingerprints within that distance share a member half way between them, so
+To find fingerprints that differ in at most ``2 * radius`` bits, each one
+enumerates the Hamming ball of that radius and enters itself under every member in one table.
+The members change a few bits of one segment of the fingerprint and keep the others, which are
+part of the entry: a segment alone would be shared by all near copies of a text, and give as many pairs
+as their number squared.  Two fingerprints within the distance share a member half way between them, so
 they meet in a table entry.  An entry holds at most as many distinct
 fingerprints as a ball has members; a neighbour chain through each entry
 therefore links all of them with few rows, however many near copies a text has.
@@ -70,20 +71,18 @@ def ball_masks(radius: int) -> list[int]:
 def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``max_distance`` bits.
 
-    ``prints`` has distinct ``fingerprint`` values with their ``id``.
+    ``prints`` has distinct values in ``id``.
     ``max_distance`` must be even: then all members of a table entry are near
     each other.  Pairs within the distance are connected, if not always directly.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
     masks = F.array(*[F.lit(m).cast("long") for m in ball_masks(max_distance // 2)])
-    table = (prints.select("id", "fingerprint", F.explode(masks).alias("mask"))
-             .select("id", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("entry")))
-    entry = Window.partitionBy("entry").orderBy("fingerprint")
-    return (table.select("id", "fingerprint", F.lag("id").over(entry).alias("near_id"),
-                         F.lag("fingerprint").over(entry).alias("near"))
-            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near"))) <= max_distance)
-            .select(F.col("near_id").alias("a"), F.col("id").alias("b")))
+    table = (prints.select("id", F.explode(masks).alias("mask"))
+             .select("id", F.col("id").bitwiseXOR(F.col("mask")).alias("entry")))
+    entry = Window.partitionBy("entry").orderBy("id")
+    return (table.select(F.lag("id").over(entry).alias("a"), F.col("id").alias("b"))
+            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
@@ -93,12 +92,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
     Documents whose fingerprints differ in at most ``max_distance`` bits are
     linked; the component is named by the smallest id reachable over links.
     Blank and null texts share fingerprint zero, which links like any other.
-    Rows without an id are left out: nothing could name them.
+    Rows that repeat an id are linked each by its own text.  Rows without an id link as well, and
+    their component has no name if none of its rows has an id.
     """
-    found = save_table(fingerprints(docs, shingle, text, doc_id).where(F.col("doc_id").isNotNull()), "simhash")
-    distinct = save_table(found.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash")
+    found = save_table(fingerprints(docs, shingle, text, doc_id), "simhash")
+    distinct = save_table(found.groupBy(F.col("fingerprint").alias("id")).agg(F.min("doc_id").alias("doc_id")), "simhash")
     labels = connected_components(docs.sparkSession, distinct, near_links(distinct, max_distance))
-    named = save_table(distinct.join(labels, "id").select("fingerprint", F.col("label").alias("component_id")), "simhash")
+    labelled = save_table(distinct.join(labels, "id"), "simhash")
+    names = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    named = save_table(labelled.join(names, "label").select(F.col("id").alias("fingerprint"), "component_id"), "simhash")
     return (found.join(named, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 

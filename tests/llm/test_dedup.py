@@ -6,7 +6,7 @@ import re
 
 import xxhash
 
-from marketlens.llm.exact_dedup import exact_duplicates
+from marketlens.llm.exact_dedup import exact_duplicates, merge_runs, text_digests
 from marketlens.llm.line_dedup import dedup_lines
 from marketlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from tests.llm.rows import Groups, documents, odd_texts, prose
@@ -94,3 +94,29 @@ def test_line_dedup(spark):
 def test_empty_tables(spark):
     empty = documents(spark, ["x"]).where("doc_id < 0")
     assert exact_duplicates(empty).count() == near_duplicates(empty).count() == dedup_lines(empty).count() == 0
+
+
+def test_lines_of_a_repeated_id(spark):
+    """Three rows share an id; each loses its own boilerplate only."""
+    rows = [(3, "x3\nfooter", "a"), (3, "own first\nown second", "b"), (3, "own first\nown second", "b"), (1, "footer\nx1", "c"), (2, "x2\nfooter", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted((r.doc_id, r.text) for r in dedup_lines(docs).collect()) == [
+        (1, "footer\nx1"), (2, "x2"), (3, "own first\nown second"), (3, "own first\nown second"), (3, "x3")]
+
+
+def test_near_duplicates_of_a_repeated_id(spark):
+    """Id 5 stands on two unrelated texts: they don't join the groups of 2 and 7."""
+    rng = random.Random(11)
+    one, other, last = (prose(rng, 80) for _ in range(3))
+    docs = spark.createDataFrame([(5, one), (5, other), (2, one), (7, other), (None, last), (None, other)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()), key=str)
+    assert got == [(2, 2), (5, 2), (5, 5), (7, 5), (None, 5), (None, None)]
+
+
+def test_runs_of_digests_are_merged_in_order(spark):
+    plan = merge_runs(text_digests(documents(spark, ["a", "b"])), runs=16)._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.split("\n") if " Sort [run" in line and "keep_id" in line]
+    assert len(sorts) >= 2  # one in each round of 16, 4 and 1 runs
+    equal = exact_duplicates(spark.createDataFrame([(4, "a"), (4, "b"), (None, "b"), (2, "a")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in equal) == [
+        (0, 4, 2, False), (2, 2, 2, True), (4, 2, 2, False), (4, 4, 2, True)]

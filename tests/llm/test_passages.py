@@ -61,3 +61,12 @@ def test_multikey_quicksort():
     assert (multikey_quicksort(tokens).size, multikey_quicksort([t[:0] for t in tokens]).size) == (2000, 0)
     rows = np.stack(tokens, axis=1)
     assert rows[multikey_quicksort(tokens)].tolist() == sorted(rows.tolist())
+
+
+def test_halves_hold_what_their_strings_share():
+    """Strings of 100 bytes from 10 on, whose anchor lies at 70: in the first half of those that start late."""
+    data = bytes(range(200))
+    parts = list(passages.halves(data[10:10 + 30 + 99], 30, 60, 100))
+    assert [(start, len(text) - 99) for _, start, text in parts] == [(0, 15), (15, 15)]
+    for near, start, text in parts:
+        assert all(near in data[10 + s:110 + s] for s in range(start, start + len(text) - 99)) and len(near) > 60

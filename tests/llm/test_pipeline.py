@@ -23,3 +23,13 @@ def test_tokens_are_decoded(spark):
     docs = documents(spark, texts).withColumn("slot", F.col("doc_id") + 5)
     got = {(r.doc_id, r.slot, r.decoded_sha256) for r in corpus_pipeline.tokenise(spark, docs, "").collect()}
     assert got == {(i, i + 5, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in enumerate(texts)}
+
+
+def test_toxic_documents_go(spark, tmp_path):
+    """A made-up word marks toxic documents; one of them shares its id with a clean one."""
+    rng = random.Random(15)
+    texts = [prose(rng, 30) + (". You are a grumblewort. " if i % 2 else ". ") + prose(rng, 30) for i in range(300)]
+    spark.createDataFrame([(i, i % 2, i % 2) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("if(doc_id = 299, 0, doc_id)"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts[::2])
