@@ -35,10 +35,10 @@ _GRAM = 8
 # Bytes on each side of an anchor's own that every string it stands for holds as well.
 _MARGIN = 12
 # Bytes of text whose anchors are found at once; places within them take 24 bits.
-_BLOCK = 4 << 20
+_BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 # Suffixes in a bucket, about, and documents whose suffixes choose the splitters.
-_BUCKET = 500_000
+_BUCKET = 300_000
 _SAMPLE = 5_000
 _SUFFIX = "first long, second long, doc_id long, text_hash long, start long, n long"
 # Rows that a task hands on at once.
