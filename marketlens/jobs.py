@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import profiling, sketches
-from marketlens.plans import audits, cohorts, flows, markets, models, platforms, trading
+from marketlens.plans import audits, cohorts, dashboard, flows, markets, models, platforms, pnl, summaries, trading
 from marketlens.plans import wallets as _wallets
-from marketlens.session import save_table
+from marketlens.session import new_work_dir, save_table
 from marketlens.sources import ingest as _ingest
 from marketlens.sources.catalogue import catalogue_snapshot as _catalogue_snapshot
 from marketlens.sources.chain import ChainTables
+from marketlens.sources.fill_batches import load_fill_batches
 from marketlens.sources.platforms import PlatformDirectory
 
 SENTINEL_PLATFORM = "halcyon"
@@ -283,6 +284,11 @@ def _priced(ctx: Context):
     return trading.priced_fills(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory)
 
 
+def trader_pnl(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return pnl.trader_pnl(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory)
+
+
 def token_daily_prices(spark, data_dir):
     return trading.token_daily_prices(_priced(Context(spark, data_dir)))
 
@@ -330,6 +336,29 @@ def trader_migration_weekly(spark, data_dir):
     return trading.trader_migration_weekly(_counted(Context(spark, data_dir)))
 
 
+def _dashboard_facts(ctx: Context):
+    """Daily facts of the events between two days, for the stored series of the dashboard."""
+    def facts(first, last):
+        def between(time):
+            until = F.col(time) < F.lit(_dt.datetime.combine(last + _dt.timedelta(1), _dt.time()))
+            return until if first is None else until & (F.col(time) >= F.lit(_dt.datetime.combine(first, _dt.time())))
+
+        fills = ctx.exchange_fills(None, [*ACTIVITY_FILL_COLUMNS, "fee"]).where(between("evt_block_time"))
+        counted = platforms.counted_fills(fills, ctx.directory)
+        return {"activity": platforms.daily_activity(counted), "traders": platforms.first_days(counted),
+                "fees": platforms.daily_fees(fills, ctx.directory),
+                "tvl": platforms.daily_vault_flows(_vault_transfers(ctx).where(between("block_time")), ctx.directory),
+                "flows": cohorts.signed_daily_flows(_cohort_transfer_rows(ctx).where(between("block_time")))}
+
+    return facts
+
+
+def dashboard_refresh(spark, data_dir, as_of=REPORT_AS_OF, folder=None, rebuild=False):
+    """Bring the dashboard's stored series in ``folder`` (default: a new one) to the date ``as_of``."""
+    return dashboard.refresh(spark, folder or new_work_dir(spark, "dashboard"), _dashboard_facts(Context(spark, data_dir)),
+                             BALANCE_COHORTS, as_of, rebuild)
+
+
 def platform_market_share(spark, data_dir):
     return platforms.platform_market_share(activity_series(spark, data_dir))
 
@@ -504,6 +533,15 @@ def approx_fill_size_quantiles(spark, data_dir):
     return out.withColumnRenamed("count", "fills")
 
 
+STATS_RANGES = tuple((REPORT_AS_OF - _dt.timedelta(days - 1), REPORT_AS_OF) for days in (7, 30, 90))
+
+
+def fill_stats_any_range(spark, data_dir, ranges=STATS_RANGES):
+    """Statistics of fills over ranges of days, from stored daily summaries."""
+    stored = save_table(summaries.daily_summaries(_counted(Context(spark, data_dir))), "daily_summaries")
+    return summaries.stats_of_ranges(spark, stored, ranges)
+
+
 def heavy_hitter_makers(spark, data_dir):
     counted = _counted(Context(spark, data_dir))
     hitters = sketches.frequent_items(counted, ["platform"], "maker", 0.01, "count_estimate")
@@ -541,6 +579,13 @@ def ingest_event_logs(spark, data_dir):
     return _ingest.ingest_event_logs(spark, ChainTables(spark, data_dir).path("event_logs"))
 
 
+def fill_batch_load(spark, data_dir, folder=None):
+    """Load the waiting fill batches into the fills table in ``folder`` (default: a new one) and return its log."""
+    ctx = Context(spark, data_dir)
+    loaded = load_fill_batches(spark, ctx.tables.raw("fill_batches"), ctx.directory, folder or new_work_dir(spark, "fills"))
+    return loaded.read("restatements")
+
+
 # -- wallet graphs ------------------------------------------------------------
 
 

@@ -50,10 +50,24 @@ def activity_series(fills: DataFrame, directory: PlatformDirectory) -> DataFrame
     fill on that platform.
     """
     counted = counted_fills(fills, directory)
-    first_days = (counted.select("platform", "Day", F.explode(F.array("maker", "taker")).alias("wallet"))
-                  .groupBy("platform", "wallet").agg(F.min("Day").alias("Day"))
-                  .groupBy("platform", "Day").agg(F.count("*").alias("new_users")))
-    out = daily_activity(counted).join(first_days, ["platform", "Day"], "left").fillna(0, ["new_users"])
+    return with_running_activity(daily_activity(counted), new_traders(first_days(counted)))
+
+
+def first_days(counted: DataFrame) -> DataFrame:
+    """The first ``Day`` of each ``wallet`` on each platform."""
+    return (counted.select("platform", "Day", F.explode(F.array("maker", "taker")).alias("wallet"))
+            .groupBy("platform", "wallet").agg(F.min("Day").alias("Day")))
+
+
+def new_traders(first: DataFrame) -> DataFrame:
+    """``new_users`` per platform and day; a wallet may come with several days, the first one counts."""
+    return (first.groupBy("platform", "wallet").agg(F.min("Day").alias("Day"))
+            .groupBy("platform", "Day").agg(F.count("*").alias("new_users")))
+
+
+def with_running_activity(daily: DataFrame, new: DataFrame) -> DataFrame:
+    """Daily activity with its running totals; users add up from the days on which they were new."""
+    out = daily.join(new, ["platform", "Day"], "left").fillna(0, ["new_users"])
     out = running_total(out, ["platform"], "Day", "Notional_Volume", "Cumulative_Notional_Volume")
     out = running_total(out, ["platform"], "Day", "Volume", "Cumulative_Volume")
     out = running_total(out, ["platform"], "Day", "Daily_Trades", "Cumulative_Trades")
@@ -64,14 +78,28 @@ def activity_series(fills: DataFrame, directory: PlatformDirectory) -> DataFrame
 
 def fee_series(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """Daily and running fees per platform in collateral units (NULL fees add nothing)."""
+    return with_running_fees(daily_fees(fills, directory))
+
+
+def daily_fees(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
+    """Fees per platform and day."""
     venue = directory.with_platform(fills, "contract_address")
-    daily = (venue.groupBy("platform", utc_day("evt_block_time").alias("Day"))
-             .agg(F.coalesce(F.sum(raw_to_units("fee")), F.lit(0.0)).alias("Daily_Fee")))
+    return (venue.groupBy("platform", utc_day("evt_block_time").alias("Day"))
+            .agg(F.coalesce(F.sum(raw_to_units("fee")), F.lit(0.0)).alias("Daily_Fee")))
+
+
+def with_running_fees(daily: DataFrame) -> DataFrame:
+    """Daily fees with their running total."""
     return running_total(daily, ["platform"], "Day", "Daily_Fee", "Cumulative_Fee")
 
 
 def tvl_series(transfers: DataFrame, directory: PlatformDirectory) -> DataFrame:
-    """Collateral held by each platform's vault at the end of each day with vault transfers.
+    """Collateral held by each platform's vault at the end of each day with vault transfers."""
+    return with_running_tvl(daily_vault_flows(transfers, directory))
+
+
+def daily_vault_flows(transfers: DataFrame, directory: PlatformDirectory) -> DataFrame:
+    """Net collateral that moved into each platform's vault per day.
 
     ``transfers`` must be the collateral token's transfers, one row per
     event.  Vault addresses are few, so each transfer is tagged with
@@ -83,7 +111,11 @@ def tvl_series(transfers: DataFrame, directory: PlatformDirectory) -> DataFrame:
         F.inline(F.array(F.struct(F.col("to").alias("address"), amount.alias("delta")),
                          F.struct(F.col("from").alias("address"), (-amount).alias("delta")))))
     vault_legs = directory.with_platform(legs, "address", "vault")
-    daily = vault_legs.groupBy("platform", "day").agg(F.sum("delta").alias("net"))
+    return vault_legs.groupBy("platform", "day").agg(F.sum("delta").alias("net"))
+
+
+def with_running_tvl(daily: DataFrame) -> DataFrame:
+    """The collateral held at the end of each day, from daily net flows."""
     return running_total(daily, ["platform"], "day", "net", "tvl").select("platform", "day", "tvl")
 
 

@@ -26,9 +26,9 @@ def counted_fills(fills: DataFrame, directory: PlatformDirectory) -> DataFrame:
     """Sentinel-sided fills of known platforms with a notional.
 
     Columns: platform, day, evt_block_time, evt_block_number, evt_index,
-    evt_tx_hash, maker, taker, token_id, notional, plus ``fee`` when present.
+    evt_tx_hash, maker, taker, token_id, notional, plus ``fee`` and ``ingest_date`` when present.
     """
-    extra = ["fee"] if "fee" in fills.columns else []
+    extra = [name for name in ("fee", "ingest_date") if name in fills.columns]
     sided = side_by_sentinel(directory.with_first_platform(fills, "contract_address"))
     return (sided.where(F.col("notional").isNotNull())
             .select("platform", utc_day("evt_block_time").alias("day"), "evt_block_time", "evt_block_number",
@@ -226,13 +226,18 @@ def rolling_7d_volume(spark, counted: DataFrame) -> DataFrame:
     rolled = dense.select("platform", "day", "_first", "_last",
                           F.sum("notional").over(w).alias("notional_7d"),
                           F.sum("fills").over(w).cast("bigint").alias("fills_7d"))
-    wallet_days = wallet_legs(counted, ("platform", "day")).select("platform", "day", "wallet").distinct()
-    spread = wallet_days.select("platform", "wallet",
-                                F.explode(F.sequence("day", F.date_add("day", 6), F.expr("interval 1 day")))
-                                .alias("day"))
-    traders = spread.groupBy("platform", "day").agg(F.countDistinct("wallet").cast("bigint").alias("traders_7d"))
-    out = rolled.join(traders, ["platform", "day"], "left").fillna(0, ["traders_7d"])
-    return out.select("platform", "day", "notional_7d", "traders_7d", "fills_7d")
+    # Between two trades no more than a week apart a wallet stays active; only spans of activity begin and end.
+    trades = Window.partitionBy("platform", "wallet").orderBy("day")
+    spans = (wallet_legs(counted, ("platform", "day")).select("platform", "day", "wallet").distinct()
+             .withColumn("before", F.lag("day").over(trades)).withColumn("after", F.lead("day").over(trades)))
+    begins = F.when(F.coalesce(F.datediff("day", "before"), F.lit(7)) >= 7, F.struct("day", F.lit(1).alias("change")))
+    ends = F.when(F.coalesce(F.datediff("after", "day"), F.lit(7)) >= 7,
+                  F.struct(F.date_add("day", 7).alias("day"), F.lit(-1).alias("change")))
+    changes = (spans.select("platform", F.inline(F.array_compact(F.array(begins, ends))))
+               .groupBy("platform", "day").agg(F.sum("change").alias("change")))
+    out = rolled.join(changes, ["platform", "day"], "left").fillna(0, ["change"])
+    return running_total(out, ["platform"], "day", "change", "traders_7d").select(
+        "platform", "day", "notional_7d", F.col("traders_7d").cast("bigint").alias("traders_7d"), "fills_7d")
 
 
 def top_markets_daily(daily: DataFrame, k: int = 10) -> DataFrame:

@@ -42,6 +42,8 @@ ORDER_FILLS = _struct(
     ("fee", _S), ("ingested_at", _NTZ),
 )
 
+FILL_BATCHES = T.StructType([T.StructField("ingest_date", _D, True), *ORDER_FILLS.fields])
+
 TOKEN_TRANSFERS = _struct(
     ("block_time", _NTZ), ("block_date", _D), ("block_number", _L), ("tx_hash", _B),
     ("evt_index", _L), ("contract_address", _B), ("from", _B), ("to", _B),
@@ -60,6 +62,7 @@ TABLE_SCHEMAS = {
     "market_metadata": MARKET_METADATA,
     "catalogue_pages": CATALOGUE_PAGES,
     "order_fills": ORDER_FILLS,
+    "fill_batches": FILL_BATCHES,
     "token_transfers": TOKEN_TRANSFERS,
     "event_logs": EVENT_LOGS,
 }
