@@ -25,7 +25,7 @@ from marketlens.session import new_work_dir
 from marketlens.sources.platforms import PlatformDirectory
 
 # Base-10 digits without sign or leading zeros; '0' itself is valid.
-CANONICAL_NUMBER = r"^(0|[1-9][0-9]*)$"
+CANONICAL_NUMBER = r"^(0|[1-9][0-9]*)\z"
 
 
 @dataclass(frozen=True)
