@@ -29,19 +29,3 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence, k: in
     """Rows ranked 1..k in each group under ``order``, with their rank."""
     w = Window.partitionBy(*groups).orderBy(*[_order(c) for c in order])
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-def order_report(df: DataFrame, *keys) -> DataFrame:
-    """Global sort of a report with explicit directions (range-partitioned, distributed)."""
-    return df.orderBy(*keys)
-
-
-def preview(df: DataFrame, n: int = 20, order: Sequence | None = None) -> DataFrame:
-    """The first ``n`` rows of a report under a total order.
-
-    Spark plans ``orderBy(...).limit(n)`` as a distributed top-n: each task
-    keeps its best ``n`` rows and only those reach the final merge.
-    """
-    if order is not None:
-        df = df.orderBy(*order)
-    return df.limit(n)

@@ -14,30 +14,6 @@ HASH_BUCKETS = 1_000_000
 DEFAULT_LG_K = 14
 
 
-def distinct_sketch(df: DataFrame, keys: Sequence[str], col: str, lg_k: int = DEFAULT_LG_K,
-                    alias: str = "sketch") -> DataFrame:
-    """A mergeable HLL sketch (Apache DataSketches) of ``col`` per group.
-
-    Small groups are held as exact coupon lists; large ones as 2**lg_k
-    registers (relative standard error about 1.04 / 2**(lg_k / 2)).  Daily
-    sketches can be stored and merged with :func:`merge_sketches` to count
-    distinct values over any date range without rereading the facts.
-    """
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(col, lg_k).alias(alias))
-
-
-def merge_sketches(df: DataFrame, keys: Sequence[str], sketch: str = "sketch",
-                   alias: str = "estimate") -> DataFrame:
-    """Distinct estimate of the union of stored sketches per group."""
-    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg(sketch, True)).cast("double").alias(alias))
-
-
-def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, lg_k: int = DEFAULT_LG_K,
-                    alias: str = "estimate") -> DataFrame:
-    """Estimated distinct count of ``col`` per group from an HLL sketch."""
-    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(alias))
-
-
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float],
                      names: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles per group; the rank error is at most n / ``accuracy``."""

@@ -156,14 +156,15 @@ def token_first_trade_lag(registry: DataFrame, fills: DataFrame, directory: Plat
     first_reg = (registry.where(F.col("platform").isNotNull())
                  .groupBy("platform", "token_id").agg(F.min("evt_block_number").alias("first_registered_block")))
     tagged = directory.with_platform(fills, "contract_address")
-    legs = (tagged.select("platform", "evt_block_number", "evt_tx_hash", "evt_index",
-                          F.explode(F.array_distinct(F.array("makerAssetId", "takerAssetId"))).alias("token_id")))
-    tokens = first_reg
-    trades = legs.join(tokens, ["platform", "token_id"], "inner")
+    # The collateral's id stands on nearly every fill; counted per block, it brings few rows to the join.
+    legs = (tagged.select("platform", "evt_block_number",
+                          F.explode(F.array_distinct(F.array("makerAssetId", "takerAssetId"))).alias("token_id"))
+            .groupBy("platform", "token_id", "evt_block_number").agg(F.count(F.lit(1)).alias("n")))
+    trades = legs.join(first_reg, ["platform", "token_id"])
     stats = trades.groupBy("platform", "token_id").agg(
         F.min("evt_block_number").alias("first_trade_block"),
-        F.count(F.when(F.col("evt_block_number") < F.col("first_registered_block"), 1)).alias("fills_before"),
-        F.count("*").alias("fills"))
+        F.coalesce(F.sum(F.when(F.col("evt_block_number") < F.col("first_registered_block"), F.col("n"))), F.lit(0)).alias("fills_before"),
+        F.sum("n").alias("fills"))
     out = first_reg.join(stats, ["platform", "token_id"], "left").fillna(0, ["fills_before", "fills"])
     return out.select("platform", "token_id", "first_registered_block", "first_trade_block",
                       (F.col("first_trade_block") - F.col("first_registered_block")).alias("lag_blocks"),

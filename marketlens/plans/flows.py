@@ -157,12 +157,14 @@ def deposit_trade_funnel(legs: DataFrame, fills: DataFrame, directory: PlatformD
              .agg(F.min(F.when(F.col("direction") == "deposit", F.col("block_time"))).alias("start"),
                   F.max(F.when(F.col("direction") == "withdrawal", F.col("block_time"))).alias("last_withdrawal"))
              .where(F.col("start").isNotNull()))
+    moves = save_table(moves, "deposit_trade_funnel")
     trades = (directory.with_first_platform(fills, "contract_address")
               .select("platform", F.col("evt_block_time").alias("traded_at"), F.explode(F.array("maker", "taker")).alias("wallet")))
     after = F.col("traded_at") >= F.col("start")
-    reached = (moves.join(trades, ["platform", "wallet"], "left").groupBy("platform", "wallet", "start", "last_withdrawal")
-               .agg(F.coalesce(F.max(F.col("traded_at") < F.col("start")), F.lit(False)).alias("before"),
-                    F.min(F.when(after, F.col("traded_at"))).alias("next_fill")))
+    # An inner join lets Spark send the few wallets to the trades; those who never traded come back afterwards.
+    traded = (moves.join(trades, ["platform", "wallet"]).groupBy("platform", "wallet")
+              .agg(F.max(F.col("traded_at") < F.col("start")).alias("before"), F.min(F.when(after, F.col("traded_at"))).alias("next_fill")))
+    reached = moves.join(traded, ["platform", "wallet"], "left").fillna(False, ["before"])
     cohorts = save_table(reached.select(
         "platform", week_start(utc_day("start")).alias("cohort_week"), "before",
         ((epoch_seconds("next_fill") - epoch_seconds("start")) / 3600).alias("hours"),

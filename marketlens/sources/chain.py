@@ -19,22 +19,6 @@ from pyspark.sql import functions as F
 from marketlens.schemas import EVENT_KEYS, TABLE_SCHEMAS
 
 
-def scan_events(spark: SparkSession, path: str, schema, columns: Sequence[str] | None = None,
-                since=None, date_column: str | None = None) -> DataFrame:
-    """Read chosen columns of an event table, optionally from an inclusive block date.
-
-    The date bound is a plain predicate on the date column, so Spark pushes
-    it into the Parquet scan and prunes partitions when the table is
-    partitioned by that column.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    if since is not None and date_column is not None:
-        df = df.where(F.col(date_column) >= F.lit(since).cast("date"))
-    if columns is not None:
-        df = df.select(*columns)
-    return df
-
-
 class ChainTables:
     """Access to the chain tables stored as ``<folder>/<name>.parquet``."""
 
@@ -78,7 +62,3 @@ class ChainTables:
         if columns is not None:
             df = df.select(*columns)
         return df
-
-    def distinct_rows(self, name: str) -> DataFrame:
-        """The table with exact repeated rows counted once."""
-        return self.raw(name).distinct()

@@ -88,8 +88,8 @@ def split_valid(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFra
 
 
 def write_partitioned(df: DataFrame, keys: Sequence[str], date_col: str, path: str) -> None:
-    """One row per identity, written partitioned by ``date_col`` (rows sorted by date inside each task)."""
-    (df.dropDuplicates(list(keys)).sortWithinPartitions(date_col)
+    """One row per identity, written partitioned by ``date_col`` in few files a day."""
+    (df.dropDuplicates(list(keys)).hint("rebalance", F.col(date_col))
      .write.mode("errorifexists").partitionBy(date_col).parquet(path))
 
 

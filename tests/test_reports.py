@@ -64,6 +64,17 @@ def test_fills_sentinel_side(spark, sentinel):
     assert got[DAY[2], 5, wallet("ann"), 1.0] == (None, "11", 0.5)
 
 
+def test_token_market_map(spark, sentinel):
+    assert sorted(rows(jobs.token_market_map(spark, sentinel))) == [
+        ("11", "Rain in May?"), ("12", "Rain in May?"), ("21", "Cup final"), ("22", "Cup final"), ("31", None), ("32", None)]
+
+
+def test_sentinel_drop_audit(spark, sentinel):
+    assert sorted(rows(jobs.sentinel_drop_audit(spark, sentinel))) == [
+        (DAY[1], "kept", 3, 44.0), (DAY[1], "unmapped_token", 1, 14.0), (DAY[2], "blank_name", 1, 1.0), (DAY[2], "kept", 1, 2.0),
+        (DAY[2], "no_collateral_side", 1, None), (DAY[2], "unmapped_token", 1, 1.0)]
+
+
 @pytest.fixture(scope="module")
 def registry(spark, tmp_path_factory):
     """A market listed twice, one without a question, one not listed, and tokens that change their condition."""
@@ -88,6 +99,12 @@ def test_market_daily_registry(spark, registry):
     assert got == [(midnight[3], "Who wins?", 6.0, 3.0, 1, 2), (midnight[1], "Will it rain?", 26.0, 13.0, 2, 3), (midnight[1], None, 7.0, 3.5, None, None)]
 
 
+def test_fills_asof_condition(spark, registry):
+    got = sorted((r.evt_block_number - FIRST_BLOCK, r.token_id, r.condition_hex) for r in jobs.fills_asof_condition(spark, registry).collect())
+    assert got == [(block(0, 1), "21", None), (block(1), "11", key(1)), (block(1, 1), "11", key(1)), (block(1, 2), "31", key(3)),
+                   (block(1, 3), "41", key(4)), (block(3), "11", key(2))]
+
+
 def test_registry_drop_audit(spark, registry):
     assert sorted(rows(jobs.registry_drop_audit(spark, registry))) == [
         (DAY[0], "before_registration", 1, 0, 0), (DAY[1], "both_registered", 1, 0, 0), (DAY[1], "kept", 3, 5, 1),
