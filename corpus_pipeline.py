@@ -47,7 +47,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``slot`` and token ``ids`` of every document in the mix, and the digest of the text decoded from them."""
     vocabulary = byte_bpe.read_ranks(vocabulary_path())
     return (byte_bpe.encode(docs, vocabulary, also=("slot",))
-            .withColumn("decoded_sha256", F.sha2(vocabulary.decode("ids"), 256)))
+            .withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded"))
 
 
 STAGES = [

@@ -24,7 +24,7 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from marketlens.llm.frames import pick
 from marketlens.session import save_table, settings
@@ -32,7 +32,7 @@ from marketlens.session import save_table, settings
 # How text is split into words before merging; white space and letters are those of Unicode.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SLOTS = 1 << 13
-_REMEMBERED = 1 << 17
+_REMEMBERED = 1 << 16
 _NEVER = 1 << 60
 
 
@@ -44,11 +44,17 @@ class Vocabulary(dict):
         return Merges(dict(self))
 
     @cached_property
-    def decode(self):
-        """A column function that turns an array of ids back into bytes; null for null, empty for no ids."""
+    def pieces(self) -> np.ndarray:
+        """The piece of each id."""
         pieces = np.full(max(self.values()) + 1, None, dtype=object)
         for piece, rank in self.items():
             pieces[rank] = piece
+        return pieces
+
+    @cached_property
+    def decode(self):
+        """A column function that turns an array of ids back into bytes; null for null, empty for no ids."""
+        pieces = self.pieces
 
         @F.pandas_udf("binary")
         def decode(ids: pd.Series) -> pd.Series:
@@ -256,19 +262,23 @@ def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = 1 << 16,
            text: str = "text", doc_id: str = "doc_id", also: Sequence[str] = ()) -> DataFrame:
-    """``doc_id``, the columns named in ``also`` and the token ``ids`` of its whole text, without special tokens.
+    """``doc_id``, the columns named in ``also``, the token ``ids`` of its whole text, without special tokens, and
+    the bytes ``decoded`` from the ids.
 
+    A task decodes what it has just encoded: another pass over the ids would take Python processes of its own.
     ``frequent`` bounds the dictionary that is sent to the tasks.  Null and
     empty texts have no ids.  Each row is encoded by itself.
     """
     rows = pick(docs, doc_id, *also, text).toDF("doc_id", *also, "text")
-    known, merges = frequent_words(rows, vocabulary, frequent), vocabulary.merges
+    known, merges, pieces = frequent_words(rows, vocabulary, frequent), vocabulary.merges, vocabulary.pieces
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(merges, known)
         for batch in batches:
             for start in range(0, len(batch), 300):
                 part = batch.iloc[start:start + 300]
-                yield part.drop(columns="text").assign(ids=encoder.encode(part["text"]))
+                ids = encoder.encode(part["text"])
+                yield part.drop(columns="text").assign(ids=ids, decoded=[b"".join(pieces[i].tolist()) for i in ids])
 
-    return rows.mapInPandas(read, StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))]))
+    return rows.mapInPandas(read, StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType())),
+                                              StructField("decoded", BinaryType())]))

@@ -72,7 +72,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return (byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256")))
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

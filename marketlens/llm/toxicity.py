@@ -103,7 +103,7 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], keep: int = 5000, lea
     telling = _telling_features(texts, y, keep, least)
     kept: dict[str, int] = {}
     places: dict[str, list[int]] = {}
-    features, rows, docs = array("l"), array("l"), array("l")  # feature and sentence of each occurrence; text of each sentence
+    features, rows, docs = array("q"), array("q"), array("q")  # feature and sentence of each occurrence; text of each sentence
     for d, text in enumerate(texts):
         if len(places) > 100_000:
             places.clear()
@@ -115,7 +115,7 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], keep: int = 5000, lea
                 features.extend(places[word])
                 rows.extend([len(docs)] * len(places[word]))
             docs.append(d)
-    feature, row, doc = (np.array(x, dtype=np.int64) for x in (features, rows, docs))
+    feature, row, doc = (np.frombuffer(x, dtype=np.int64) for x in (features, rows, docs))
 
     weights, bias = np.zeros(len(kept)), -6.0
     mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)

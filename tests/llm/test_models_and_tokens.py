@@ -24,7 +24,7 @@ def test_byte_bpe(spark):
     want = {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     for frequent in (1, 500):
         encoded = byte_bpe.encode(docs, ranks, frequent)
-        rows = encoded.select("doc_id", "ids", ranks.decode("ids").alias("back")).collect()
+        rows = encoded.select("doc_id", "ids", ranks.decode("ids").alias("back"), "decoded").collect()
         assert {r.doc_id: r.ids for r in rows} == want
         assert all(bytes(r.back) == (texts[r.doc_id] or "").encode() for r in rows)
     words = sorted({w for t in texts for w in re.findall(r" ?\w+", t or "") if len(w) < 30 and len(regex.findall(byte_bpe.SPLIT, w)) == 1})
