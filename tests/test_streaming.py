@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.plans import platforms
+from marketlens.schemas import ORDER_FILLS
 from marketlens.session import new_work_dir
 from marketlens.sources.platforms import Contract, PlatformDirectory
-from marketlens.streaming import activity, alerts
+from marketlens.streaming import activity, alerts, hourly
+from tests.chain_rows import HALCYON, block, fill
 from tests.compare import same_rows
 from tests.conftest import data_root
 
@@ -60,3 +62,22 @@ def test_one_alert_per_large_transfer(spark):
     assert run([first, first, (other, b"other token", trader, other, 1e6), (usdx, b"unpriced", trader, other, None)]) == [
         (b"a", True, False, both)]
     assert run([first, (usdx, b"b", other, trader, 2e5)]) == [(b"a", True, False, both), (b"b", False, True, both)]
+
+
+def test_hours_close_once_and_late_events_go_aside(spark, tmp_path):
+    """Three days of made-up fills land one after another; the stream stops in between."""
+    directory = PlatformDirectory([Contract("halcyon", "exchange", HALCYON, "x", None)])
+    landings = [
+        [fill(block(0, 1), HALCYON, "a", "b", ("0", 10), ("1", 1)), fill(block(0, 1, 30), HALCYON, "a", "b", ("1", 1), ("2", 1))],
+        [fill(block(0, 1), HALCYON, "a", "b", ("0", 10), ("1", 1)),  # delivered again
+         fill(block(0, 1, 50), HALCYON, "a", "b", ("0", 5), ("1", 1), lag=block(0, 23)), fill(block(1, 1), HALCYON, "a", "b", ("0", 2), ("1", 1))],
+        [fill(block(0, 1, 55), HALCYON, "a", "b", ("0", 7), ("1", 1), lag=block(2))] * 2,
+        [fill(block(4), b"?" * 20, "a", "b", ("0", 1), ("1", 1))], [fill(block(5), b"?" * 20, "a", "b", ("0", 1), ("1", 1))]]
+    feed = spark.readStream.schema(ORDER_FILLS).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/feed/*")
+    work_dir, counts = new_work_dir(spark, "hourly_test"), []
+    for n, rows in enumerate(landings):
+        spark.createDataFrame(rows, ORDER_FILLS).coalesce(1).write.parquet(f"{tmp_path}/feed/{n}")
+        got = hourly.hourly_fills(spark, feed, directory, work_dir)
+        counts.append(sorted((r.hour.day, r.hour.hour, r.fills, r.notional, r.late_fills) for r in got.collect()))
+    assert counts[1] == []  # the first day may still get events
+    assert counts[-1] == [(1, 1, 3, 15.0, 1), (2, 1, 1, 2.0, 0)]
