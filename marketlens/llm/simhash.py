@@ -1,13 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-To find fingerprints that differ in at most ``2 * radius`` bits, each one
-enumerates the Hamming ball of that radius and enters itself under every member in one table.
-The members change a few bits of one segment of the fingerprint and keep the others, which are
-part of the entry: a segment alone would be shared by all near copies of a text, and give as many pairs
-as their number squared.  Two fingerprints within the distance share a member half way between them, so
-they meet in a table entry.  An entry holds at most as many distinct
-fingerprints as a ball has members; a neighbour chain through each entry
-therefore links all of them with few rows, however many near copies a text has.
+Fingerprints are cut into segments, and a table per segment lists the fingerprints by their
+value there.  Two fingerprints that differ in few bits differ in even fewer in one of the segments.
+So each one enumerates a small Hamming ball around each of its segments, fetches the table
+entries of the ball's members, and verifies the distance of the whole fingerprints.
+
+The many near copies of one text share segments, and verifying each with each would take
+their number squared.  Fingerprints that meet in such a crowded entry enumerate the ball around the
+whole fingerprint instead, of half the distance: two of them within the distance share a
+member half way, and an entry holds no more distinct fingerprints than a ball has members.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.frames import pick, store_numbered
@@ -29,6 +30,9 @@ HASH_SEED = 42
 BITS = 64
 # Shingles counted at once; bounds the memory that a very long text takes.
 _CHUNK = 1 << 16
+SEGMENTS = 2
+# Fingerprints in a table entry that are verified one by one; fuller entries go by whole fingerprints.
+CROWDED = 64
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -62,27 +66,52 @@ def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", doc_id:
     return rows.mapInPandas(read, f"doc_id {kind}, fingerprint long")
 
 
-def ball_masks(radius: int) -> list[int]:
-    """Every pattern of at most ``radius`` set bits, as signed longs."""
-    masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(BITS), n)]
+def ball_masks(radius: int, bits: int = BITS) -> list[int]:
+    """Every pattern of at most ``radius`` set bits among the lowest ``bits``, as signed longs."""
+    masks = [sum(1 << b for b in chosen) for n in range(radius + 1) for chosen in combinations(range(bits), n)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+def _ball(value: Column, radius: int, bits: int = BITS) -> Column:
+    masks = F.array(*[F.lit(m).cast("long") for m in ball_masks(radius, bits)])
+    return F.transform(masks, lambda mask: value.bitwiseXOR(mask))
+
+
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def crowd_links(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect all fingerprints within ``max_distance`` bits, an even number, by members half way.
+
+    All fingerprints under a member are near each other; a chain through them links them with few rows.
+    """
+    table = prints.select("id", F.explode(_ball(F.col("id"), max_distance // 2)).alias("entry"))
+    entry = Window.partitionBy("entry").orderBy("id")
+    return (table.select(F.lag("id").over(entry).alias("a"), F.col("id").alias("b"))
+            .where(_distance("a", "b") <= max_distance))
+
+
+def near_links(prints: DataFrame, max_distance: int = 2, crowded: int = CROWDED) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``max_distance`` bits.
 
-    ``prints`` has distinct values in ``id``.
-    ``max_distance`` must be even: then all members of a table entry are near
-    each other.  Pairs within the distance are connected, if not always directly.
+    ``prints`` has distinct values in ``id``.  ``max_distance`` must be even.
+    Pairs within the distance are connected, if not always directly.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
-    masks = F.array(*[F.lit(m).cast("long") for m in ball_masks(max_distance // 2)])
-    table = (prints.select("id", F.explode(masks).alias("mask"))
-             .select("id", F.col("id").bitwiseXOR(F.col("mask")).alias("entry")))
-    entry = Window.partitionBy("entry").orderBy("id")
-    return (table.select(F.lag("id").over(entry).alias("a"), F.col("id").alias("b"))
-            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
+    width = BITS // SEGMENTS
+    parts = F.array(*[F.struct(F.lit(n).alias("segment"), F.shiftrightunsigned("id", n * width).bitwiseAND((1 << width) - 1).alias("value"))
+                      for n in range(SEGMENTS)])
+    segments = prints.select("id", F.inline(parts))
+    tables = segments.groupBy("segment", "value").agg(F.count("*").alias("members"), F.min("id").alias("one"))
+    probes = segments.select(F.col("id").alias("a"), "segment", F.explode(_ball(F.col("value"), max_distance // SEGMENTS, width)).alias("value"))
+    # Most members of a ball are no entry; entries of one fingerprint met only by itself give nothing either.
+    met = save_table(probes.join(tables, ["segment", "value"]).where("members > 1 or one != a").drop("one"), "simhash")
+    single = met.where(F.col("members") <= crowded).join(segments.withColumnRenamed("id", "b"), ["segment", "value"])
+    crowd = met.where(F.col("members") > crowded).select(F.col("a").alias("id")).distinct()
+    return (single.where(F.col("a") != F.col("b")).where(_distance("a", "b") <= max_distance).select("a", "b")
+            .unionByName(crowd_links(crowd, max_distance)))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2,

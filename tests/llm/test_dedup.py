@@ -4,11 +4,12 @@ import hashlib
 import random
 import re
 
+import pytest
 import xxhash
 
 from marketlens.llm.exact_dedup import exact_duplicates, merge_runs, text_digests
 from marketlens.llm.line_dedup import dedup_lines
-from marketlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
+from marketlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_links
 from tests.llm.rows import Groups, documents, odd_texts, prose
 
 
@@ -57,6 +58,25 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({groups.find(i) for i in range(len(texts))})
 
 
+@pytest.mark.parametrize("crowded", [64, 3, 0])
+def test_links_by_segments(spark, crowded):
+    """Table entries of any fullness connect the same fingerprints, also where bits of both segments or the sign differ."""
+    rng = random.Random(8)
+    prints = {0, 1, -1, -(1 << 63), (1 << 31) | (1 << 32)}
+    for _ in range(30):
+        centre = rng.getrandbits(64) - (1 << 63)
+        prints |= {centre ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for _ in range(12)} | {centre}
+    want, got = Groups(prints), Groups(prints)
+    for a in prints:
+        for b in prints:
+            if ((a ^ b) & (1 << 64) - 1).bit_count() <= 2:
+                want.join(a, b)
+    for a, b in near_links(spark.createDataFrame([(p,) for p in prints], "id long"), crowded=crowded).collect():
+        assert ((a ^ b) & (1 << 64) - 1).bit_count() <= 2
+        got.join(a, b)
+    assert {p: got.find(p) for p in prints} == {p: want.find(p) for p in prints}
+
+
 def test_one_row_stays_of_a_repeated_document(spark):
     rng = random.Random(9)
     texts = [prose(rng, 60) for _ in range(4)]

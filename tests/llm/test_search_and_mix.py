@@ -4,11 +4,13 @@ import math
 import random
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from marketlens.llm.license_scan import scan_licenses
 from marketlens.llm.mixing import mix_sources, repeat_documents
-from marketlens.llm.vector_search import top_k
+from marketlens.llm.vector_search import quantise, score_bounds, top_k
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -41,6 +43,16 @@ def test_top_k_of_a_repeated_id(spark):
         (rank, i, 1024 * math.floor(1024 * i / 100)) for rank, i in enumerate(range(30, 20, -1), 1)]
 
 
+def test_cells_bound_scores():
+    rng = np.random.default_rng(3)
+    vectors = [rng.integers(-10 ** size, 10 ** size, length) for size in (1, 3, 7) for length in (1, 5, 64) for _ in range(20)]
+    vectors += [np.full(64, 12345), np.zeros(64, dtype=int), np.array([], dtype=int), np.array([10 ** 6] + [0] * 63)]
+    queries = np.array([np.pad(v, (0, 64 - len(v))) for v in vectors[::7]], dtype=float)
+    low, high = score_bounds(queries, pd.DataFrame([quantise(v.astype(float)) for v in vectors], columns=["low", "width", "cells"]))
+    exact = np.array([[int(q[:len(v)].astype(int) @ v) for v in vectors] for q in queries])
+    assert (low <= exact).all() and (exact <= high).all()
+
+
 def _targets(sizes, weights=(5, 2, 1), share=1.5):
     names = sorted((s for s in sizes if s is not None)) + [s for s in sizes if s is None]
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
