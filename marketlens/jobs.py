@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import profiling, sketches
-from marketlens.plans import audits, cohorts, dashboard, flows, markets, models, platforms, pnl, summaries, trading
+from marketlens.plans import audits, cohorts, conduct, dashboard, flows, markets, markouts, models, platforms, pnl, summaries, trading
 from marketlens.plans import wallets as _wallets
 from marketlens.session import new_work_dir, save_table
 from marketlens.sources import ingest as _ingest
@@ -289,6 +289,22 @@ def trader_pnl(spark, data_dir):
     return pnl.trader_pnl(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory)
 
 
+def trade_markouts(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return markouts.trade_markouts(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory)
+
+
+def similar_traders(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    return conduct.similar_traders(pnl.share_trades(ctx.exchange_fills(None, TRADE_FILL_COLUMNS), ctx.directory))
+
+
+def organic_volume(spark, data_dir):
+    ctx = Context(spark, data_dir)
+    funders = conduct.private_funders(wallet_funding_source(spark, data_dir), ctx.directory)
+    return conduct.organic_volume(_counted(ctx), wash_trade_pairs(spark, data_dir), funders)
+
+
 def token_daily_prices(spark, data_dir):
     return trading.token_daily_prices(_priced(Context(spark, data_dir)))
 
