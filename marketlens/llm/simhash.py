@@ -31,6 +31,7 @@ BITS = 64
 # Shingles counted at once; bounds the memory that a very long text takes.
 _CHUNK = 1 << 16
 SEGMENTS = 2
+_WIDTH = BITS // SEGMENTS
 # Fingerprints in a table entry that are verified one by one; fuller entries go by whole fingerprints.
 CROWDED = 64
 
@@ -92,6 +93,26 @@ def crowd_links(prints: DataFrame, max_distance: int) -> DataFrame:
             .where(_distance("a", "b") <= max_distance))
 
 
+def _segments(prints: DataFrame) -> DataFrame:
+    """Each fingerprint ``id`` once per ``segment``, with the segment's ``value``."""
+    parts = F.array(*[F.struct(F.lit(n).alias("segment"), F.shiftrightunsigned("id", n * _WIDTH).bitwiseAND((1 << _WIDTH) - 1).alias("value"))
+                      for n in range(SEGMENTS)])
+    return prints.select("id", F.inline(parts))
+
+
+def met_entries(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Table entries (``segment``, ``value``, number of ``members``) that each fingerprint ``a`` finds other fingerprints in.
+
+    A ball has many members, which the planner's estimate of the exploded rows leaves out.
+    The merge hint keeps it from gathering them on the driver for a broadcast.
+    """
+    segments = _segments(prints)
+    tables = segments.groupBy("segment", "value").agg(F.count("*").alias("members"), F.min("id").alias("one"))
+    probes = segments.select(F.col("id").alias("a"), "segment", F.explode(_ball(F.col("value"), max_distance // SEGMENTS, _WIDTH)).alias("value"))
+    # Most members of a ball are no entry; entries of one fingerprint met only by itself give nothing either.
+    return probes.hint("merge").join(tables, ["segment", "value"]).where("members > 1 or one != a").drop("one")
+
+
 def near_links(prints: DataFrame, max_distance: int = 2, crowded: int = CROWDED) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints within ``max_distance`` bits.
 
@@ -100,15 +121,8 @@ def near_links(prints: DataFrame, max_distance: int = 2, crowded: int = CROWDED)
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
-    width = BITS // SEGMENTS
-    parts = F.array(*[F.struct(F.lit(n).alias("segment"), F.shiftrightunsigned("id", n * width).bitwiseAND((1 << width) - 1).alias("value"))
-                      for n in range(SEGMENTS)])
-    segments = prints.select("id", F.inline(parts))
-    tables = segments.groupBy("segment", "value").agg(F.count("*").alias("members"), F.min("id").alias("one"))
-    probes = segments.select(F.col("id").alias("a"), "segment", F.explode(_ball(F.col("value"), max_distance // SEGMENTS, width)).alias("value"))
-    # Most members of a ball are no entry; entries of one fingerprint met only by itself give nothing either.
-    met = save_table(probes.join(tables, ["segment", "value"]).where("members > 1 or one != a").drop("one"), "simhash")
-    single = met.where(F.col("members") <= crowded).join(segments.withColumnRenamed("id", "b"), ["segment", "value"])
+    met = save_table(met_entries(prints, max_distance), "simhash")
+    single = met.where(F.col("members") <= crowded).join(_segments(prints).withColumnRenamed("id", "b"), ["segment", "value"])
     crowd = met.where(F.col("members") > crowded).select(F.col("a").alias("id")).distinct()
     return (single.where(F.col("a") != F.col("b")).where(_distance("a", "b") <= max_distance).select("a", "b")
             .unionByName(crowd_links(crowd, max_distance)))

@@ -9,7 +9,8 @@ import xxhash
 
 from marketlens.llm.exact_dedup import exact_duplicates, merge_runs, text_digests
 from marketlens.llm.line_dedup import dedup_lines
-from marketlens.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_links
+from marketlens.llm.simhash import fingerprint, keep_one_of_each, met_entries, near_duplicates, near_links
+from marketlens.session import save_table
 from tests.llm.rows import Groups, documents, odd_texts, prose
 
 
@@ -77,6 +78,13 @@ def test_links_by_segments(spark, crowded):
     assert {p: got.find(p) for p in prints} == {p: want.find(p) for p in prints}
 
 
+def test_probes_are_not_gathered_on_the_driver(spark):
+    """A small stored table of fingerprints has many times its size in probes."""
+    prints = save_table(spark.range(2000), "test")
+    plan = met_entries(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_stays_of_a_repeated_document(spark):
     rng = random.Random(9)
     texts = [prose(rng, 60) for _ in range(4)]
