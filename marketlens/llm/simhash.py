@@ -122,7 +122,7 @@ def near_links(prints: DataFrame, max_distance: int = 2, crowded: int = CROWDED)
     if max_distance % 2:
         raise ValueError("max_distance must be even")
     met = save_table(met_entries(prints, max_distance), "simhash")
-    single = met.where(F.col("members") <= crowded).join(_segments(prints).withColumnRenamed("id", "b"), ["segment", "value"])
+    single = met.where(F.col("members") <= crowded).join(_segments(prints).withColumnRenamed("id", "b").hint("merge"), ["segment", "value"])
     crowd = met.where(F.col("members") > crowded).select(F.col("a").alias("id")).distinct()
     return (single.where(F.col("a") != F.col("b")).where(_distance("a", "b") <= max_distance).select("a", "b")
             .unionByName(crowd_links(crowd, max_distance)))

@@ -81,8 +81,9 @@ def test_links_by_segments(spark, crowded):
 def test_probes_are_not_gathered_on_the_driver(spark):
     """A small stored table of fingerprints has many times its size in probes."""
     prints = save_table(spark.range(2000), "test")
-    plan = met_entries(prints, 2)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    for found in (met_entries(prints, 2), near_links(prints, 2)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_one_row_stays_of_a_repeated_document(spark):
