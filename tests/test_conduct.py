@@ -8,7 +8,9 @@ from itertools import combinations
 import pytest
 
 from marketlens import jobs
+from marketlens.plans.markouts import mark_counting
 from marketlens.schemas import TABLE_SCHEMAS
+from marketlens.session import settings
 from tests.chain_rows import FIRST_BLOCK, HALCYON, QUORRA, START, UNIT, USDX, block, fill, wallet, write_tables
 
 NAMES = {HALCYON: "halcyon", QUORRA: "quorra"}
@@ -51,6 +53,15 @@ def test_markouts(spark, tmp_path):
     assert all(got[k] == pytest.approx(want[k], abs=0.0051) for k in got)
 
 
+def test_trades_of_a_platform_are_spread_over_tasks(spark):
+    """Also where the table of trades is too large for the planner to broadcast what it derives from it."""
+    trades = spark.createDataFrame([("halcyon", START), ("halcyon", START + dt.timedelta(days=1))], "platform string, evt_block_time timestamp")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = mark_counting(trades)
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.counts for r in marked.collect()) == [False, True]
+
+
 def test_similar_traders(spark, tmp_path):
     rng = random.Random(4)
     fills = _random_fills(rng, 250, [f"w{i}" for i in range(40)], [str(i) for i in range(1, 9)])
