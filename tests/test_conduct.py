@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from marketlens import jobs
+from marketlens.plans.conduct import meeting_sets
 from marketlens.plans.markouts import mark_counting
 from marketlens.schemas import TABLE_SCHEMAS
 from marketlens.session import settings
@@ -82,6 +83,14 @@ def test_similar_traders(spark, tmp_path):
     assert {(r.platform, bytes(r.wallet_a), bytes(r.wallet_b)): (r.shared, r.similarity) for r in rows} == want
 
 
+def test_a_popular_bet_alone_brings_no_sets_together(spark):
+    """Forty wallets share a bet and have two each of their own; two more wallets share three of four."""
+    sets = [("halcyon", b"%02d" % n, ["+all", f"+{n}", f"-{n}"]) for n in range(40)]
+    sets += [("halcyon", b"a", ["+u", "+v", "+w", "+x"]), ("halcyon", b"b", ["+u", "+v", "+w", "+y"])]
+    met = meeting_sets(spark.createDataFrame(sets, "platform string, set binary, bets array<string>"), 3)
+    assert [(bytes(r.set), bytes(r.other)) for r in met.collect()] == [(b"a", b"b")]
+
+
 def test_kinds_of_volume(spark, tmp_path):
     """Ann and Bob trade both ways; Cat and Dan have one funder; Eve funded Fay; Gus and Hal only share a busy service."""
     def transfer(n, sender, receiver):
